@@ -27,12 +27,14 @@ NULL_MARKER = "\\N"
 _CSV_OPTIONS = {
     "header": "true",
     "nullValue": NULL_MARKER,
-    "emptyValue": '""',
-    "quoteAll": "false",
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Empty text is written quoted ("") so that it stays apart from the null marker.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
 
 
 class StoredPayloadError(ValueError):
@@ -41,7 +43,7 @@ class StoredPayloadError(ValueError):
 
 def payload_sink(payload: DataFrame, folder: str) -> str:
     """Write ``payload`` as headed CSV files into the new ``folder``; return it."""
-    payload.select(*PAYLOAD_COLUMNS).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(folder)
+    payload.select(*PAYLOAD_COLUMNS).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(folder)
     return folder
 
 
