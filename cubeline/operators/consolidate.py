@@ -1,14 +1,14 @@
 """Merging overlapping releases into one table of cells.
 
 The operators work on raw cells (``cube_scan`` rows) and compose with
-``DataFrame.transform``. Precedence is decided by an aggregate (the maximum
-of a struct led by priority), not by a window: Spark combines it map-side,
-so a key holding a large share of all cells never lands whole in one task.
+``DataFrame.transform``. Precedence is a top-1 per key that Spark applies on
+each map task before shuffling, so a key holding a large share of all cells
+never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
@@ -58,13 +58,14 @@ def latest_source_wins(cells: DataFrame, keys: list[str] = CELL_KEY) -> DataFram
     """One whole row per key: highest priority, then response_id, then cell_pos.
 
     Keys compare as raw text with nulls equal. Every other column travels with
-    the winner, so precedence is decided before any value is parsed.
+    the winner, so precedence is decided before any value is parsed. Catalyst
+    plans ``row_number() == 1`` as a group limit applied on each map task
+    before the shuffle and again after it, so at most one row per key and task
+    is shuffled and a key holding a large share of all cells stays cheap.
     """
-    order = ["priority", "response_id", "cell_pos"]
-    rest = [c for c in cells.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*order, *rest)).alias("w")
-    winners = cells.groupBy(*keys).agg(best)
-    return winners.select(*keys, *[F.col(f"w.{c}").alias(c) for c in order + rest])
+    order = Window.partitionBy(*keys).orderBy(F.desc("priority"), F.desc("response_id"), F.desc("cell_pos"))
+    ranked = cells.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def exclude_codes(cells: DataFrame, config: CubeConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -88,7 +89,7 @@ def release_precedence(
         .join(ages, "source_table", "left")
         .select(
             "source_table", "priority",
-            F.coalesce("excluded_ages", F.array().cast("array<string>")).alias("excluded_ages"),
+            F.array_sort(F.coalesce("excluded_ages", F.array().cast("array<string>"))).alias("excluded_ages"),
         )
     )
 

@@ -394,3 +394,69 @@ def approx_codes(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct occupation codes per region and year (HyperLogLog, 1% error)."""
     f = CubeBuild(spark, root).facts()
     return f.groupBy("region_code", "year").agg(F.approx_count_distinct("code4", 0.01).cast("double").alias("approx_codes"))
+
+
+# ---- incremental -----------------------------------------------------------------
+def merge_until(inc, inputs, cutoff, previous=None) -> bool:
+    """Run the merge for the window (previous, cutoff]: cells landed, requests made and
+    releases published up to the cutoff, and the metadata of those releases."""
+    at = F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    landed = inputs.landed_cells.where(F.col("landed_at") <= at)
+    if previous is not None:
+        landed = landed.where(F.col("landed_at") > F.lit(previous.isoformat()).cast("timestamp_ntz"))
+    releases = inputs.releases.where(F.col("published_at") <= at)
+    responses = inputs.responses.where(F.col("requested_at") <= at)
+    metadata = inputs.cube_variables.join(releases.select("source_table"), "source_table", "left_semi")
+    return inc.apply(f"cutoff={cutoff.isoformat()}", landed, releases, responses, metadata,
+                     {"cutoff": cutoff.isoformat()})
+
+
+def merge_cutoffs(spark: SparkSession, root: str, parts: int = 4) -> list:
+    """Rising cutoffs splitting the landings into ``parts`` runs; the last covers everything."""
+    b = CubeBuild(spark, root)
+    probs = [i / parts for i in range(1, parts)]
+    row = b.inputs.landed_cells.select(F.percentile_approx("landed_at", probs, 10_000).alias("q")).collect()[0]
+    last = (
+        b.inputs.landed_cells.select(F.max("landed_at").alias("t"))
+        .unionByName(b.inputs.responses.select(F.max("requested_at").alias("t")))
+        .unionByName(b.inputs.releases.select(F.max("published_at").alias("t")))
+        .agg(F.max("t").alias("t")).collect()[0]["t"]
+    )
+    return sorted({*(row["q"] or []), last})
+
+
+def merge_releases(spark: SparkSession, root: str, store_root: str, cutoffs: list) -> DataFrame:
+    """Keep the consolidated table under ``store_root`` current through runs with rising cutoffs."""
+    from cubeline.plans.incremental import IncrementalConsolidation
+
+    inc = IncrementalConsolidation(spark, store_root)
+    inputs = CubeBuild(spark, root).inputs
+    previous = None
+    for cutoff in sorted(cutoffs):
+        merge_until(inc, inputs, cutoff, previous)
+        previous = cutoff
+    return inc.table()
+
+
+def merged_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated cells kept current by four merge runs over the landings."""
+    return merge_releases(spark, root, job_folder(spark, "merged_cells"), merge_cutoffs(spark, root))
+
+
+def refreshed_payload(spark: SparkSession, root: str) -> DataFrame:
+    """The payload built after the first merge runs and refreshed, region by region, after the rest."""
+    from cubeline.plans.incremental import IncrementalConsolidation, IncrementalPayload
+
+    store = job_folder(spark, "incremental_payload")
+    inc = IncrementalConsolidation(spark, store)
+    payload = IncrementalPayload(spark, store)
+    b = CubeBuild(spark, root)
+    labels = b.level_labels()
+    cutoffs = merge_cutoffs(spark, root)
+    previous = None
+    for i, cutoff in enumerate(cutoffs):
+        merge_until(inc, b.inputs, cutoff, previous)
+        previous = cutoff
+        if i in (len(cutoffs) // 2, len(cutoffs) - 1):
+            payload.refresh(f"refresh={cutoff.isoformat()}", inc.cells, labels)
+    return payload.table()

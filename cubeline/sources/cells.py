@@ -143,22 +143,45 @@ _FLAG_NAMES = (
 )
 
 
+def landed_release_flags(landed_cells: DataFrame) -> DataFrame:
+    """Per release seen in landed cells: (source_table, has_cells, short_key, empty_values).
+
+    Only any/all facts, so repeated deliveries do not matter and Spark reduces
+    the cells map-side. Flags of two batches merge with ``bool_or``.
+    """
+    key, values = F.col("key"), F.col("values")
+    return landed_cells.groupBy("source_table").agg(
+        F.lit(True).alias("has_cells"),
+        F.bool_or(F.coalesce(F.size(key), F.lit(0)) < 3).alias("short_key"),
+        F.bool_or(values.isNotNull() & (F.size(values) == 0)).alias("empty_values"),
+    )
+
+
+def merge_release_flags(*flag_tables: DataFrame) -> DataFrame:
+    """Combine landed-cell flags of several batches of the same releases."""
+    union = reduce(DataFrame.unionByName, [f.select("source_table", "has_cells", "short_key", "empty_values")
+                                           for f in flag_tables])
+    return union.groupBy("source_table").agg(
+        F.bool_or("has_cells").alias("has_cells"),
+        F.bool_or("short_key").alias("short_key"),
+        F.bool_or("empty_values").alias("empty_values"),
+    )
+
+
 def release_flags(
     releases: DataFrame,
     responses: DataFrame,
-    landed_cells: DataFrame,
+    landed_flags: DataFrame,
     cube_variables: DataFrame,
     config: CubeConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """One row per release seen in any input, with the facts that decide its fate.
 
     Each input contributes partial flags; a union and one ``groupBy`` merge
-    them, so the landed cells are reduced per release map-side before any
-    shuffle and a release holding most of the cells costs nothing extra.
+    them. ``landed_flags`` are :func:`landed_release_flags` rows, so the landed
+    cells reach this step already reduced to one row per release and task.
     """
     t, f = F.lit(True), F.lit(False)
-    key = F.col("key")
-    values = F.col("values")
     text = F.lower("var_text")
     occ_term, year_term, age_term = config.dimension_terms
 
@@ -170,10 +193,10 @@ def release_flags(
         pad(releases, in_catalogue=t),
         pad(responses, failed=(F.col("http_status") != 200) | F.col("error").isNotNull()),
         pad(
-            landed_cells,
-            has_cells=t,
-            short_key=F.coalesce(F.size(key), F.lit(0)) < 3,
-            empty_values=values.isNotNull() & (F.size(values) == 0),
+            landed_flags,
+            has_cells=F.col("has_cells"),
+            short_key=F.col("short_key"),
+            empty_values=F.col("empty_values"),
         ),
         pad(
             cube_variables,
@@ -195,6 +218,7 @@ def reject_bad_sources(
     landed_cells: DataFrame,
     cube_variables: DataFrame,
     config: CubeConfig = DEFAULT_CONFIG,
+    landed_flags: DataFrame | None = None,
 ) -> DataFrame:
     """Releases to drop whole, with the sorted reasons why.
 
@@ -202,8 +226,12 @@ def reject_bad_sources(
     empty (not null) values list, it has no occupation variable or misses one
     of the occupation, year and age dimensions, it landed no cells, or it is
     not in the release catalogue. A bad release never fails the run.
+    ``landed_flags`` may replace the scan of ``landed_cells`` when they are
+    kept incrementally.
     """
-    flags = release_flags(releases, responses, landed_cells, cube_variables, config)
+    if landed_flags is None:
+        landed_flags = landed_release_flags(landed_cells)
+    flags = release_flags(releases, responses, landed_flags, cube_variables, config)
     reasons = {
         "empty_values": F.col("empty_values"),
         "failed_request": F.col("failed"),
