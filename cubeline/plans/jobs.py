@@ -460,3 +460,42 @@ def refreshed_payload(spark: SparkSession, root: str) -> DataFrame:
         if i in (len(cutoffs) // 2, len(cutoffs) - 1):
             payload.refresh(f"refresh={cutoff.isoformat()}", inc.cells, labels)
     return payload.table()
+
+
+# ---- estimates over the consolidated cube ------------------------------------------
+def _level4_cells(df: DataFrame, value: "F.Column") -> DataFrame:
+    """Cells keyed like level-4 facts: padded code, parsed year, stripped age."""
+    return df.select(
+        "region_code", parse_year("year").alias("year"), pad_code("code_4").alias("code4"),
+        strip_text("age").alias("age"), value.alias("value_num"), *[c for c in ("source_table", "priority") if c in df.columns],
+    ).where(F.col("year").isNotNull() & F.col("code4").isNotNull() & F.col("age").isNotNull())
+
+
+def imputed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Level-4 cells with suppressed ('..') values filled by proportional fitting to published totals."""
+    from cubeline.operators.estimates import impute_suppressed
+
+    b = CubeBuild(spark, root)
+    w = b.winners
+    value = F.when(F.col("value_text") == "..", F.lit(None).cast("double")).otherwise(F.coalesce("value", F.lit(0.0)))
+    cells = _level4_cells(w, value).groupBy("region_code", "year", "code4", "age").agg(
+        F.when(F.bool_and(F.col("value_num").isNotNull()), F.sum("value_num")).alias("value_num")
+    )
+    history = _level4_cells(_history(b), F.col("value_num"))
+    return impute_suppressed(cells, history)
+
+
+def employment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's employment per region, code and age band from a linear trend of the last five years."""
+    from cubeline.operators.estimates import forecast_next_year
+
+    facts_ = CubeBuild(spark, root).facts()
+    series = facts_.groupBy("region_code", "code4", "age", "year").agg(F.sum("employment").alias("employment"))
+    return forecast_next_year(series, ["region_code", "code4", "age"])
+
+
+def revision_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions unusually large for their region, code and age band (robust z-score)."""
+    from cubeline.operators.estimates import revision_outliers as outliers
+
+    return outliers(R.revision_deltas(_history(CubeBuild(spark, root))))
