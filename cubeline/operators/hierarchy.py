@@ -113,6 +113,8 @@ def _levels(config: CubeConfig, with_child: bool) -> Column:
 def child_counts(paths: DataFrame, config: CubeConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exact number of distinct direct children per (region, level, year, code); leaves count 1.
 
+    ``paths`` are code paths (region_code, year, code4..code1), or facts.
+
     The distinct count is planned by Spark as a two-step aggregate, first on
     (code, child) and then on code, so no group is ever collected whole.
     """
@@ -180,10 +182,12 @@ def unlabelled_payload(facts: DataFrame, config: CubeConfig = DEFAULT_CONFIG) ->
 
     Shuffles: one aggregate for the rollup (combined map-side), one exchange
     on (region, level, year, code) shared by the totals window and the child
-    count join, and the two steps of the exact distinct child count, which
-    run on distinct code paths rather than facts.
+    count join, and the two steps of the exact distinct child count. The
+    distinct count reads the facts directly: its first step already drops
+    repeated (code, child) pairs map-side, so a separate distinct pass over
+    the code paths would only add a shuffle.
     """
     by_age = rollup_by_age(facts, config).repartition("region_code", "level", "year", "code")
-    counts = child_counts(hierarchy_paths(facts), config)
+    counts = child_counts(facts, config)
     with_totals = attach_totals(by_age)
     return level_projection(attach_child_counts(with_totals, counts), config)
