@@ -499,3 +499,19 @@ def revision_outliers(spark: SparkSession, root: str) -> DataFrame:
     from cubeline.operators.estimates import revision_outliers as outliers
 
     return outliers(R.revision_deltas(_history(CubeBuild(spark, root))))
+
+
+# ---- regional and temporal views ---------------------------------------------------
+def county_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Payload employment rolled up from regions to counties."""
+    from cubeline.operators.regional import county_employment
+
+    b = CubeBuild(spark, root)
+    return county_employment(b.payload, b.inputs.regions)
+
+
+def year_on_year(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year change of every payload series."""
+    from cubeline.operators.regional import yearly_change
+
+    return yearly_change(CubeBuild(spark, root).payload)

@@ -454,3 +454,27 @@ LEFT JOIN winners w ON w.response_id = c.response_id AND w.cell_pos = c.cell_pos
 GROUP BY c.source_table"""
 
 FAILED_REQUESTS = "SELECT * FROM responses WHERE http_status <> 200 OR error IS NOT NULL"
+
+COUNTY_TOTALS = _with(*_ALL, _FACTS, _ROLLUP, _LABELS) + """,
+summed AS (
+  SELECT r.county_code, p.level, p.code, p.label, p.year, p.age, sum(p.employment) AS employment,
+         count(DISTINCT p.region_code) AS n_regions
+  FROM payload p LEFT JOIN (SELECT DISTINCT region_code, county_code FROM regions) r ON r.region_code = p.region_code
+  GROUP BY r.county_code, p.level, p.code, p.label, p.year, p.age
+)
+SELECT county_code, level, code, label, year, age, employment,
+       sum(employment) OVER (PARTITION BY county_code, level, code, label, year) AS employment_total, n_regions
+FROM summed"""
+
+YEAR_ON_YEAR = _with(*_ALL, _FACTS, _ROLLUP, _LABELS) + """,
+yearly AS (
+  SELECT region_code, level, code, label, age, year, sum(employment) AS employment
+  FROM payload GROUP BY region_code, level, code, label, age, year
+)
+SELECT region_code, level, code, label, age, year, employment,
+       lag(year) OVER w AS previous_year, lag(employment) OVER w AS previous_employment,
+       employment - lag(employment) OVER w AS change,
+       CASE WHEN lag(employment) OVER w <> 0 THEN (employment - lag(employment) OVER w) / abs(lag(employment) OVER w) END
+         AS relative_change
+FROM yearly
+WINDOW w AS (PARTITION BY region_code, level, code, label, age ORDER BY year)"""

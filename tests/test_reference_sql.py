@@ -63,6 +63,8 @@ CASES = [
     (jobs.child_sums, Q.CHILD_SUMS),
     (jobs.late_landings, Q.LATE_LANDINGS),
     (jobs.failed_requests, Q.FAILED_REQUESTS),
+    (jobs.county_totals, Q.COUNTY_TOTALS),
+    (jobs.year_on_year, Q.YEAR_ON_YEAR),
 ]
 
 
