@@ -99,17 +99,19 @@ def winning_cells(
     precedence: DataFrame,
     members: DataFrame,
     config: CubeConfig = DEFAULT_CONFIG,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accepted, non-excluded cells reduced to one winner per key, values still text.
 
     ``cells`` may hold repeated deliveries of one element: the winner of a key
     is the same whether a copy is seen once or twice, so no de-duplication
     shuffle is needed. Member texts are looked up for the winners only.
+    ``carry`` names further cell columns to keep with each winner.
     """
     kept = (
         cells.join(precedence, "source_table", "inner")
         .where(~F.coalesce(F.array_contains("excluded_ages", F.col("age")), F.lit(False)))
-        .select(*CELL_KEY, "priority", "response_id", "cell_pos", "value", "source_table")
+        .select(*CELL_KEY, "priority", "response_id", "cell_pos", "value", "source_table", *carry)
         .transform(lambda df: exclude_codes(df, config))
     )
     winners = latest_source_wins(kept)

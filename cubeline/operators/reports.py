@@ -216,19 +216,35 @@ def child_count_check(payload: DataFrame, config: CubeConfig = DEFAULT_CONFIG) -
 def late_landing_report(
     cells: DataFrame, responses: DataFrame, winners: DataFrame, lag_seconds: int = 86_400
 ) -> DataFrame:
-    """Per release: cells landing more than ``lag_seconds`` after their request, and how many of them win."""
-    timed = cells.join(responses.select("response_id", "requested_at"), "response_id", "left")
+    """Per release: cells landing more than ``lag_seconds`` after their request, and how many of them win.
+
+    ``winners`` carry their own ``landed_at`` and ``response_id``, so late
+    winners are counted from the winners and the responses alone, without
+    joining every landed cell to every winner.
+    """
+    requested = responses.select("response_id", "requested_at")
     gap = F.timestamp_diff("SECOND", F.col("requested_at"), F.col("landed_at"))
-    late = F.col("landed_at") > F.col("requested_at") + F.make_dt_interval(secs=F.lit(lag_seconds))
-    flagged = timed.select("source_table", "response_id", "cell_pos", gap.alias("gap"),
-                           F.coalesce(late, F.lit(False)).alias("late"))
-    won = winners.select("response_id", "cell_pos", F.lit(True).alias("_won"))
-    with_win = flagged.join(won, ["response_id", "cell_pos"], "left")
-    return with_win.groupBy("source_table").agg(
-        F.sum(F.col("late").cast("int")).cast("bigint").alias("n_late"),
-        F.max("gap").cast("bigint").alias("max_lag_seconds"),
-        F.sum((F.col("late") & F.col("_won").isNotNull()).cast("int")).cast("bigint").alias("n_late_winners"),
-    )
+    late = F.coalesce(
+        F.col("landed_at") > F.col("requested_at") + F.make_dt_interval(secs=F.lit(lag_seconds)), F.lit(False)
+    )
+    per_cell = cells.join(requested, "response_id", "left").groupBy("source_table").agg(
+        F.sum(late.cast("int")).cast("bigint").alias("n_late"),
+        F.max(gap).cast("bigint").alias("max_lag_seconds"),
+        F.lit(0).cast("bigint").alias("n_late_winners"),
+    )
+    per_winner = winners.join(requested, "response_id", "left").groupBy("source_table").agg(
+        F.lit(0).cast("bigint").alias("n_late"),
+        F.lit(None).cast("bigint").alias("max_lag_seconds"),
+        F.sum(late.cast("int")).cast("bigint").alias("n_late_winners"),
+    )
+    merged = per_cell.withColumn("_seen", F.lit(True)).unionByName(per_winner.withColumn("_seen", F.lit(False)))
+    out = merged.groupBy("source_table").agg(
+        F.sum("n_late").cast("bigint").alias("n_late"),
+        F.max("max_lag_seconds").cast("bigint").alias("max_lag_seconds"),
+        F.sum("n_late_winners").cast("bigint").alias("n_late_winners"),
+        F.bool_or("_seen").alias("_seen"),
+    )
+    return out.where("_seen").drop("_seen")
 
 
 def failed_requests_report(responses: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ class CubeBuild:
     # ---- consolidation --------------------------------------------------
     def winners_plan(self) -> DataFrame:
         """Winning cells with raw value text (the rows after the code exclusion)."""
-        return C.winning_cells(self.raw_cells(dedupe=False), self.precedence(), self.members(), self.config)
+        return C.winning_cells(self.raw_cells(dedupe=False), self.precedence(), self.members(), self.config,
+                               carry=("landed_at",))
 
     def consolidated_plan(self) -> DataFrame:
         return C.consolidate(self.raw_cells(dedupe=False), self.precedence(), self.members(), self.config)
@@ -72,7 +73,7 @@ class CubeBuild:
         plan = self.winners_plan().select(
             *[c.name for c in CONSOLIDATED.fields if c.name != "value"],
             parse_measure("value").alias("value"), F.col("value").alias("value_text"),
-            "priority", "response_id", "cell_pos",
+            "priority", "response_id", "cell_pos", "landed_at",
         )
         plan.write.parquet(folder)
         return self.spark.read.parquet(folder)

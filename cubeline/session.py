@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from measured
 # sizes, splits skewed join partitions (a hot region or release) and merges
-# small shuffle partitions; the UI server stays off for batch runs.
+# small shuffle partitions; streaming state lives in RocksDB; the UI server
+# stays off for batch runs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
+    # streaming de-duplication keeps every cell key (no lateness cutoff): keep that state on disk
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
