@@ -116,3 +116,26 @@ def test_materialize_reuses_a_complete_copy(spark, scratch):
     assert normalise(first.collect()) == normalise(second.collect()) == normalise(rows)
     materialize_payload(spark, scratch, build, "v2")
     assert len(calls) == 2
+
+
+def test_response_documents_read_as_landed_cells(spark, scratch):
+    import os
+
+    from cubeline.sources.responses import read_cube_responses
+
+    # made-up response documents: one good page, one page that is not JSON
+    good = os.path.join(scratch, "docs", "rel", "0114")
+    bad = os.path.join(scratch, "docs", "broken", "0114")
+    os.makedirs(good)
+    os.makedirs(bad)
+    with open(os.path.join(good, "page1.json"), "w") as f:
+        f.write('{"data": [{"key": ["2511", "25-29", "2020"], "values": ["110", "ignored"]},\n'
+                '          {"key": ["2512", "25-29", "2020", "ignored"]}]}')
+    with open(os.path.join(bad, "page1.json"), "w") as f:
+        f.write('{"data": [{"key": ["2511", "25-29"')
+    cells, responses = read_cube_responses(spark, os.path.join(scratch, "docs"))
+    flat = {r["cell_pos"]: r for r in S.cube_scan(cells).collect()}
+    assert sorted(flat) == [0, 1] and {r["source_table"] for r in flat.values()} == {"rel"}
+    assert (flat[0]["code_4"], flat[0]["value"]) == ("2511", "110") and flat[1]["value"] is None
+    errors = {r["source_table"]: r["error"] for r in responses.collect()}
+    assert errors["rel"] is None and errors["broken"] is not None
