@@ -51,6 +51,12 @@ def test_plans_stay_in_the_jvm_and_broadcast_labels(spark, data_dir):
         assert "PythonUDF" not in text and "EvalPython" not in text
 
 
+def test_precedence_is_limited_before_the_shuffle(spark, data_dir):
+    b = CubeBuild(spark, str(data_dir / "sf0.001"))
+    text = _plan(b.winners_plan())
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
 def test_slice_prunes_payload_levels(spark, data_dir):
     b = CubeBuild(spark, str(data_dir / "sf0.001"))
     level_three = b.payload.where("level = 3")
