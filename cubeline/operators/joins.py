@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup table may have and still be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count a lookup table may have and still be broadcast (about 20 MB of labels).
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
