@@ -82,3 +82,36 @@ def test_parse_measure_matches_a_plain_python_reading(spark, texts):
         s = t.strip(WHITESPACE)
         expected.append(float(s) if _PLAIN.match(s) else None)
     assert got == expected
+
+
+_CELL = st.tuples(
+    st.sampled_from(["R1", "R2"]),
+    st.sampled_from(["110", "0110", " 110", None]),
+    st.sampled_from(["25-29", "65-69", None]),
+    st.sampled_from(["2020", "2020.0", None]),
+    st.integers(1, 3),
+    st.integers(1, 4),
+    st.sampled_from(["1", "..", None]),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(_CELL, min_size=1, max_size=30), st.randoms(use_true_random=False))
+def test_precedence_matches_brute_force_in_any_order(spark, cells, rnd):
+    from cubeline.operators.consolidate import latest_source_wins
+
+    rows = [(region, code, age, year, f"rel{prio}", prio, resp, pos, value)
+            for pos, (region, code, age, year, prio, resp, value) in enumerate(cells)]
+    rows += rows[: len(rows) // 3]  # repeated deliveries of some elements
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "region_code string, code_4 string, age string, year string, source_table string, "
+                                     "priority bigint, response_id bigint, cell_pos int, value string")
+    got = [((r["region_code"], r["code_4"], r["age"], r["year"]), r["cell_pos"], r["value"])
+           for r in latest_source_wins(df).collect()]
+    best = {}
+    for region, code, age, year, _src, prio, resp, pos, value in rows:
+        key = (region, code, age, year)
+        if key not in best or (prio, resp, pos) > best[key][0]:
+            best[key] = ((prio, resp, pos), pos, value)
+    expected = [(k, v[1], v[2]) for k, v in best.items()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
