@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
 from cubeline.functions.scalars import clean_text, pad_code, parse_year, strip_text
 
-FACT_COLUMNS = [
-    "region_code", "year", "age", "code4", "label4", "code3", "label3", "code2", "label2",
-    "code1", "label1", "employment",
-]
 LEVEL_KEY = ["region_code", "level", "code", "label", "year"]
 ROLLUP_KEY = LEVEL_KEY + ["age"]
 

@@ -63,9 +63,6 @@ class CubeBuild:
         return C.winning_cells(self.raw_cells(dedupe=False), self.precedence(), self.members(), self.config,
                                carry=("landed_at",))
 
-    def consolidated_plan(self) -> DataFrame:
-        return C.consolidate(self.raw_cells(dedupe=False), self.precedence(), self.members(), self.config)
-
     @cached_property
     def winners(self) -> DataFrame:
         """Winning cells with their release position and raw value, written as a table."""

@@ -19,7 +19,6 @@ from cubeline.operators import reports as R
 from cubeline.operators.labels import apply_labels
 from cubeline.operators.ordering import top_rows, with_global_position
 from cubeline.plans.build import CubeBuild
-from cubeline.schemas import PAYLOAD_COLUMNS
 from cubeline.sources import cells as S
 from cubeline.sources import sheets as SH
 from cubeline.sources.payload_store import materialize_payload, payload_scan, payload_sink

@@ -14,22 +14,6 @@ from pyspark.sql import functions as F
 
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
 
-CELL_COLUMNS = [
-    "response_id", "cell_pos", "source_table", "region_code", "code_4", "age", "year",
-    "value", "key_len", "extra_key_parts", "n_values", "landed_at",
-]
-
-# Reasons a release is rejected, in the order they are reported (alphabetical).
-REJECT_REASONS = (
-    "empty_values",
-    "failed_request",
-    "missing_dimension",
-    "no_cells",
-    "no_occupation_variable",
-    "not_in_catalogue",
-    "short_key",
-)
-
 
 def cube_scan(landed_cells: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """One raw cell per landed element.

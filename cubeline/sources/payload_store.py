@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cubeline.schemas import PAYLOAD, PAYLOAD_COLUMNS
 from cubeline.sources.storage import is_complete, list_folders

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cubeline.functions import clean_text, display_label, pad_code, parse_measure, parse_year, strip_text
 from cubeline.operators import explore as E
