@@ -54,6 +54,11 @@ def running_hash(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """Prefix sums of the hashes of bytes, for :func:`span_hash`."""
+    return running_hash(_BYTE_VALUES[data])
+
+
 def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the spans [start, end); equal spans have equal hashes wherever they stand."""
     return mix((running[end] - running[start]) * powers(len(running))[1][start] + (end - start).astype(np.uint64))
@@ -101,7 +106,7 @@ class TextArrays:
 
     @cached_property
     def running(self) -> np.ndarray:
-        return running_hash(_BYTE_VALUES[self.data])
+        return byte_hashes(self.data)
 
     @cached_property
     def words(self) -> np.ndarray:
