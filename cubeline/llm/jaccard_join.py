@@ -12,9 +12,9 @@ contents of up to 32 ranges of the hash with two to four shingles each, of which
 pair at the similarity bound shares one but for about one pair in a million, and
 more similar pairs practically always.
 
-Equal sets are compared once. Shards are worked through in two turns, a few keys
-first: later shards whose documents are already connected are left out. Texts that
-are null or without words have an empty set and link with nothing.
+Equal sets are compared once. Shards are worked through in turns, the first few keys
+of each document first: later shards whose documents are already connected are left
+out. Texts that are null or without words have an empty set and link with nothing.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cubeline.llm.components import component_roots
-from cubeline.llm.text_arrays import TextArrays, byte_slices, mix, span_hash, window_hashes, running_hash
+from cubeline.llm.text_arrays import TextArrays, byte_slices, mix, running_hash, span_hash, window_hashes
 from cubeline.operators.joins import broadcast_if_small
 from cubeline.sources.storage import job_folder
 
@@ -38,7 +38,7 @@ GROUPS = 64
 FANOUT = 32
 CROWD = 2048
 TASK_ROWS = 4096
-FIRST_TURN = 8
+TURNS = (3, 10, RANGES)  # keys of each kind that are used up after every turn
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -61,8 +61,8 @@ def _level(n: float) -> int:
     return max(0, int(np.ceil(np.log2(n / 4))))
 
 
-def shard_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of which two sets with a similarity of 0.8 or more share one."""
+def shard_keys(shingles: np.ndarray) -> list[np.ndarray]:
+    """Keys of which two sets with a similarity of 0.8 or more share one, by the turn that uses them."""
     n, keys = len(shingles), []
     if n <= SMALL_SET:
         keys.append(mix(shingles[: n - (4 * n + 4) // 5 + 1] if n else shingles))
@@ -74,7 +74,7 @@ def shard_keys(shingles: np.ndarray) -> np.ndarray:
                 start = np.flatnonzero(np.diff(ranges, prepend=-1))
                 contents = np.add.reduceat(mix(shingles[: len(ranges)]), start)
                 keys.append(mix(contents + mix((ranges[start] + (level << 8)).astype(np.uint64))))
-    return np.concatenate(keys)
+    return [np.concatenate([part[low:high] for part in keys]) for low, high in zip((0, *TURNS), TURNS, strict=False)]
 
 
 class CountTree:
@@ -110,10 +110,23 @@ class CountTree:
         return children[children < n]
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each group."""
+    return np.bincount((shingles >> np.uint64(20) & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+def surviving(points: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Which sets may overlap enough with one that they aren't connected to yet."""
+    tree, found = CountTree(points), np.zeros(len(points), bool)
+    for k in range(len(points)):
+        near = tree.candidates(k)
+        found[k] = (roots[near] != roots[k]).any()
+    return found
+
+
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets, enough to connect all that are connected."""
-    points = np.stack([np.bincount((s >> np.uint64(20) & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets])
-    tree, label, links = CountTree(points), np.arange(len(sets)), []
+    tree, label, links = CountTree(np.stack([group_counts(s) for s in sets])), np.arange(len(sets)), []
     for k in range(len(sets) - 1):
         near = tree.candidates(k)
         near = near[(near > k) & (label[near] != label[k])]
@@ -136,13 +149,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for data, offsets in byte_slices(batch["_text"]):
             sets = shingle_sets(data, offsets)
-            keys = [shard_keys(s) for s in sets]
-            ends = np.cumsum([0, *map(len, keys)])
+            turns = list(zip(*(shard_keys(s) for s in sets), strict=True))
+            lists = {f"_keys{k}": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
+                                                           pa.array(np.concatenate(keys).view(np.int64))) for k, keys in enumerate(turns)}
             total = lambda salt: pa.array(np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "_id": batch["_id"].slice(row, len(sets)), "_size": pa.array([len(s) for s in sets], pa.int64()),
                 "_sum": total(0), "_sum2": total(0x5DEECE66D),
-                "_keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))})
+                "_counts": pa.array([group_counts(s).tobytes() for s in sets], pa.binary()), **lists})
             row += len(sets)
 
 
@@ -155,43 +169,72 @@ def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(sets)
 
 
-def _link_shards(table: pa.Table) -> pa.Table:
-    """Links within every shard of a group of shards."""
+def _shards(table: pa.Table) -> Iterator[pa.Table]:
+    """The shards of a group of shards that hold more than one document."""
     table = table.combine_chunks().sort_by("_key")
-    keys, ids = table["_key"].to_numpy(), table["_id"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["_set"].to_pylist()]
+    keys = table["_key"].to_numpy()
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-    links = [(ids[low + a], ids[low + b]) for low, high in zip(edges[:-1], edges[1:], strict=True) if high - low > 1
-             for a, b in link_sets(sets[low:high])]
+    return (table.slice(low, high - low) for low, high in zip(edges[:-1], edges[1:], strict=True) if high - low > 1)
+
+
+def _survivors(table: pa.Table) -> pa.Table:
+    """The rows whose group counts allow a new link within their shard."""
+    kept = [table.schema.empty_table()]
+    for shard in _shards(table):
+        points = np.frombuffer(b"".join(shard["_counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        kept.append(shard.filter(pa.array(surviving(points, shard["_root"].to_numpy()))))
+    return pa.concat_tables(kept).select(["_key", "_id", "_parts"])
+
+
+def _link_shards(table: pa.Table) -> pa.Table:
+    """Links within every shard."""
+    links = []
+    for shard in _shards(table):
+        ids = shard["_id"].to_numpy()
+        links += [(ids[a], ids[b]) for a, b in link_sets([np.frombuffer(x, np.uint64) for x in shard["_set"].to_pylist()])]
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table({"node": pa.array(a, pa.int64()), "root": pa.array(b, pa.int64())})
 
 
-def _links(docs: DataFrame, keyed: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Links found in the shards of (``_key``, ``_id``); with labels, only in shards that they don't connect yet."""
+def _by_shard(members: DataFrame, more: DataFrame, tasks: int) -> GroupedData:
+    """Members with the columns of ``more``, grouped so that all of a shard meet.
+
+    A task takes many shards; the documents of a crowded one are dealt into parts, and every two parts meet in one task.
+    """
+    crowd = F.when(F.col("_parts") > 1, F.col("_key"))
+    part = F.pmod(F.xxhash64("_id"), F.col("_parts")).cast("int")
+    met = members.withColumn("_p", part).withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return met.join(more, "_id").groupBy(crowd.isNull().alias("_c"), F.coalesce(crowd, F.pmod("_key", F.lit(tasks))).alias("_g"),
+                                         F.least("_p", "_q").alias("_a"), F.greatest("_p", "_q").alias("_b"))
+
+
+def _members() -> Column:
+    return F.sum(F.xxhash64("_id") % (1 << 40)).alias("_who")
+
+
+def _one_of_each(shards: DataFrame) -> DataFrame:
+    """One ``_key`` for every set of members: documents that share many keys share them all alike."""
+    return shards.groupBy("_n", "_who").agg(F.min("_key").alias("_key")).select("_key", "_n")
+
+
+def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Links found in the shards of (``_key``, ``_id``), but for shards that ``roots`` connects already."""
     spark = docs.sparkSession
-    if labels is None:
-        shards = keyed.groupBy("_key").agg(F.count("*").alias("_n"), F.sum(F.xxhash64("_id") % (1 << 40)).alias("_who"))
-        # documents that share many keys share them all alike: one shard for each set of members will do
-        shards = shards.where("_n > 1").groupBy("_n", "_who").agg(F.min("_key").alias("_key"))
-    else:
-        rooted = keyed.join(labels.select(F.col("node").alias("_id"), "root"), "_id", "left").withColumn("_root", F.coalesce("root", "_id"))
-        shards = rooted.groupBy("_key").agg(F.count("*").alias("_n"), F.min("_root").alias("_a"), F.max("_root").alias("_b"),
-                                            F.sum(F.xxhash64("_id") % (1 << 40)).alias("_who"))
-        shards = shards.where("_a < _b").groupBy("_n", "_who").agg(F.min("_key").alias("_key"))
-    members_at, links_at = job_folder(spark, "shards"), job_folder(spark, "shards")
-    keyed.join(shards, "_key").select("_key", "_id", F.ceil(F.col("_n") / CROWD).cast("int").alias("_parts")).write.parquet(members_at)
+    rooted = keyed.withColumn("_root", F.col("_id")) if roots is None else keyed.join(
+        roots.select(F.col("node").alias("_id"), "root"), "_id", "left").select("_key", "_id", F.coalesce("root", "_id").alias("_root"))
+    shards = rooted.groupBy("_key").agg(F.count("*").alias("_n"), _members(), F.min("_root").alias("_a"), F.max("_root").alias("_b"))
+    shards = _one_of_each(shards.where("_a < _b"))
+    members_at, near_at, links_at = (job_folder(spark, "shards") for _ in range(3))
+    parts = F.ceil(F.col("_n") / CROWD).cast("int").alias("_parts")
+    rooted.join(shards, "_key").select("_key", "_id", "_root", parts).write.parquet(members_at)
     members = spark.read.parquet(members_at)
     tasks = max(1, members.count() // TASK_ROWS)
-    wanted = broadcast_if_small(members.select("_id").distinct())
+    _by_shard(members, counts, tasks).applyInArrow(_survivors, "_key long, _id long, _parts int").distinct().write.parquet(near_at)
+    near = spark.read.parquet(near_at)
+    near = near.join(_one_of_each(near.groupBy("_key").agg(F.count("*").alias("_n"), _members())), "_key")
+    wanted = broadcast_if_small(near.select("_id").distinct())
     sets = docs.join(wanted, "_id", "left_semi").mapInArrow(_pack_sets, "_id long, _set binary")
-    # the documents of a crowded shard are dealt into parts, and every two parts meet in one task
-    part = F.pmod(F.xxhash64("_id"), F.col("_parts")).cast("int")
-    met = members.withColumn("_p", part).withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    crowd = F.when(F.col("_parts") > 1, F.col("_key"))
-    (met.join(sets, "_id").groupBy(F.coalesce(crowd, F.pmod("_key", F.lit(tasks))).alias("_g"), F.least("_p", "_q").alias("_a"),
-                                   F.greatest("_p", "_q").alias("_b"), crowd.isNull().alias("_c"))
-     .applyInArrow(_link_shards, "node long, root long").write.parquet(links_at))
+    _by_shard(near, sets, tasks).applyInArrow(_link_shards, "node long, root long").write.parquet(links_at)
     return spark.read.parquet(links_at)
 
 
@@ -200,7 +243,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
     described_at, keyed_at = job_folder(spark, "shingles"), job_folder(spark, "shingles")
-    texts.mapInArrow(_describe, "_id long, _size long, _sum long, _sum2 long, _keys array<long>").write.parquet(described_at)
+    keys = ", ".join(f"_keys{k} array<long>" for k in range(len(TURNS)))
+    texts.mapInArrow(_describe, f"_id long, _size long, _sum long, _sum2 long, _counts binary, {keys}").write.parquet(described_at)
     described = spark.read.parquet(described_at)
     same = ["_size", "_sum", "_sum2"]
     copies = described.where("_size > 0").groupBy(*same).agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
@@ -209,12 +253,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     firsts.write.parquet(keyed_at)
     firsts = spark.read.parquet(keyed_at)
     repeated = firsts.where("_first <> _id").select("_id")
-    keyed = described.select("_id", F.explode("_keys").alias("_key")).join(repeated, "_id", "left_anti")
-    turn: Column = F.pmod("_key", F.lit(FIRST_TURN)) == 0
-    links = _links(texts, keyed.where(turn), None)
-    roots = component_roots(links)
-    more = _links(texts, keyed.where(~turn), roots)
-    roots = component_roots(roots.unionByName(more))
+    roots = None
+    for k in range(len(TURNS)):
+        keyed = described.select("_id", F.explode(f"_keys{k}").alias("_key")).join(repeated, "_id", "left_anti")
+        links = _links(texts, keyed, described.select("_id", "_counts"), roots)
+        roots = component_roots(links if roots is None else roots.unionByName(links))
     return firsts.join(roots.select(F.col("node").alias("_first"), "root"), "_first", "left").select(
         F.col("_id").alias("doc_id"), F.col("_size").alias("n_shingles"), F.coalesce("root", "_first").alias("component_id"))
 
