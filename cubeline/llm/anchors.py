@@ -4,7 +4,8 @@ Of the k-grams inside a window of units (bytes or words), the one with the lowes
 hash is the window's anchor. Equal windows have equal anchors wherever they stand,
 and neighbouring windows mostly share theirs. So the steps are:
 
-1. list the few anchors of every text and keep those that occur again;
+1. set equal texts but the first aside, list the few anchors of every other one and
+   keep those that occur again;
 2. cut out the passages around them: runs of windows with one anchor;
 3. count equal passages once, under their first place;
 4. hand the distinct passages to a search, all with the same anchor in one shard,
@@ -113,7 +114,9 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
                 at = anchor_positions(grams, width)
                 at = at[grams[at] < _NONE]
                 ends = np.searchsorted(at, first)
-                yield pa.RecordBatch.from_pydict({"_id": batch["_id"].slice(row, len(first) - 1), "_anchors": pa.ListArray.from_arrays(
+                yield pa.RecordBatch.from_pydict({
+                    "_id": batch["_id"].slice(row, len(first) - 1), "_n": np.diff(first),
+                    "_whole": span_hash(running, first[:-1], first[1:]).view(np.int64), "_anchors": pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(grams[at].view(np.int64)))})
                 row += len(first) - 1
 
@@ -141,8 +144,14 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
                     row += 1
 
     anchors_at, passages_at, found_at = (job_folder(spark, "repeats") for _ in range(3))
-    texts.mapInArrow(anchors, "_id long, _anchors array<long>").write.parquet(anchors_at)
-    listed = spark.read.parquet(anchors_at).select("_id", F.explode("_anchors").alias("_anchor"))
+    texts.mapInArrow(anchors, "_id long, _n long, _whole long, _anchors array<long>").write.parquet(anchors_at)
+    described = spark.read.parquet(anchors_at)
+    # equal texts: all but the first go whole and need no search
+    equal = described.where(F.col("_n") >= window).groupBy("_n", "_whole").agg(F.min("_id").alias("_first"), F.count("*").alias("_k"))
+    copies_at = job_folder(spark, "repeats")
+    (described.join(equal.where("_k > 1"), ["_n", "_whole"]).where("_id <> _first").select("_id", "_n").write.parquet(copies_at))
+    copies = spark.read.parquet(copies_at)
+    listed = described.join(broadcast_if_small(copies.select("_id")), "_id", "left_anti").select("_id", F.explode("_anchors").alias("_anchor"))
     again = listed.groupBy("_anchor").agg(F.count("*").alias("_n"), F.min("_id").alias("_a"), F.max("_id").alias("_b"))
     again = again.where("_n > 1" if within else "_a < _b").select("_anchor")
     wanted_at = job_folder(spark, "repeats")
@@ -182,7 +191,8 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("_windows").alias("to")))
     hits = places.drop("_units").join(found, key).withColumn("_hit", F.explode(F.when(is_first, F.col("_hits")).otherwise(whole)))
     span = F.struct((F.col("_start") + F.col("_hit.from")).alias("from"), (F.col("_start") + F.col("_hit.to") + window - 1).alias("to"))
-    return hits.groupBy("_id").agg(F.collect_list(span).alias("_spans"))
+    whole_text = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("_n").alias("to"))).alias("_spans")
+    return hits.groupBy("_id").agg(F.collect_list(span).alias("_spans")).unionByName(copies.select("_id", whole_text))
 
 
 _NONE = np.uint64(2**64 - 1)
