@@ -466,7 +466,7 @@ def _level4_cells(df: DataFrame, value: "F.Column") -> DataFrame:
     """Cells keyed like level-4 facts: padded code, parsed year, stripped age."""
     return df.select(
         "region_code", parse_year("year").alias("year"), pad_code("code_4").alias("code4"),
-        strip_text("age").alias("age"), value.alias("value_num"), *[c for c in ("source_table", "priority") if c in df.columns],
+        strip_text("age").alias("age"), value.alias("value_num"), *[c for c in ("source_table", "priority", "_hidden") if c in df.columns],
     ).where(F.col("year").isNotNull() & F.col("code4").isNotNull() & F.col("age").isNotNull())
 
 
@@ -475,29 +475,34 @@ def imputed_cells(spark: SparkSession, root: str) -> DataFrame:
     from cubeline.operators.estimates import impute_suppressed
 
     b = CubeBuild(spark, root)
-    w = b.winners
-    value = F.when(F.col("value_text") == "..", F.lit(None).cast("double")).otherwise(F.coalesce("value", F.lit(0.0)))
-    cells = _level4_cells(w, value).groupBy("region_code", "year", "code4", "age").agg(
-        F.when(F.bool_and(F.col("value_num").isNotNull()), F.sum("value_num")).alias("value_num")
-    )
-    history = _level4_cells(_history(b), F.col("value_num"))
+    key = ["region_code", "year", "code4", "age"]
+    hidden = F.coalesce(F.col("value_text") == "..", F.lit(False)).alias("_hidden")
+    cells = _level4_cells(b.winners.withColumn("_hidden", hidden), F.col("value")).groupBy(*key).agg(
+        F.coalesce(F.sum("value_num"), F.lit(0.0)).alias("known"), F.bool_or("_hidden").alias("suppressed"))
+    history = _level4_cells(_history(b), F.col("value_num")).groupBy(*key, "priority").agg(
+        F.sum("value_num").alias("value_num"), F.bool_and(F.col("value_num").isNotNull()).alias("numeric"))
     return impute_suppressed(cells, history)
 
 
 def employment_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next year's employment per region, code and age band from a linear trend of the last five years."""
+    """Employment of the year after the newest one, per region, code and age band, from a linear trend.
+
+    Suppressed and unreadable figures are left out of the trend.
+    """
     from cubeline.operators.estimates import forecast_next_year
 
-    facts_ = CubeBuild(spark, root).facts()
-    series = facts_.groupBy("region_code", "code4", "age", "year").agg(F.sum("employment").alias("employment"))
-    return forecast_next_year(series, ["region_code", "code4", "age"])
+    keys = ["region_code", "code4", "age"]
+    cells = _level4_cells(CubeBuild(spark, root).winners, F.col("value"))
+    series = cells.groupBy(*keys, "year").agg(F.when(F.bool_and(F.col("value_num").isNotNull()), F.sum("value_num")).alias("employment"))
+    return forecast_next_year(series, keys)
 
 
 def revision_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Revisions unusually large for their region, code and age band (robust z-score)."""
     from cubeline.operators.estimates import revision_outliers as outliers
 
-    return outliers(R.revision_deltas(_history(CubeBuild(spark, root))))
+    history = _history(CubeBuild(spark, root))
+    return outliers(R.revision_deltas(history).withColumn("code_4", pad_code("code_4")))
 
 
 # ---- regional and temporal views ---------------------------------------------------

@@ -13,7 +13,9 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cubeline.schemas import PAYLOAD, PAYLOAD_COLUMNS
 from cubeline.sources.storage import is_complete, list_folders
@@ -40,9 +42,22 @@ class StoredPayloadError(ValueError):
     """A folder is not a complete, well-formed stored payload."""
 
 
+def _texts(change: Callable[[Column], Column]) -> list[Column]:
+    """The payload's columns with ``change`` applied to texts that begin with a backslash."""
+    return [
+        F.when(F.col(f.name).startswith("\\"), change(F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in PAYLOAD.fields
+    ]
+
+
 def payload_sink(payload: DataFrame, folder: str) -> str:
-    """Write ``payload`` as headed CSV files into the new ``folder``; return it."""
-    payload.select(*PAYLOAD_COLUMNS).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(folder)
+    """Write ``payload`` as headed CSV files into the new ``folder``; return it.
+
+    A text that begins with a backslash gets another one, so that none equals the null marker.
+    """
+    escaped = payload.select(*_texts(lambda text: F.concat(F.lit("\\"), text)))
+    escaped.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(folder)
     return folder
 
 
@@ -74,6 +89,7 @@ def payload_scan(spark: SparkSession, folder: str) -> DataFrame:
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(folder)
+        .select(*_texts(lambda text: F.substring(text, 2, 2**31 - 1)))
     )
 
 

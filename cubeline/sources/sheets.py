@@ -81,12 +81,11 @@ def union_label_sheets(clean_rows: DataFrame) -> DataFrame:
 def unique_labels(labels: DataFrame) -> DataFrame:
     """One label per (level, code); a repeated (level, code) fails the job instead of fanning out rows."""
     grouped = labels.groupBy("level", "code").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("label"))
-    checked = F.when(
-        F.col("n") > 1,
-        F.raise_error(F.concat(F.lit("repeated label for level "), F.col("level").cast("string"),
-                               F.lit(" code "), F.coalesce(F.col("code"), F.lit("null")))),
-    ).otherwise(F.col("label"))
-    return grouped.select(F.col("level").cast("int").alias("level"), "code", checked.alias("label"))
+    repeated = F.raise_error(F.concat(F.lit("repeated label for level "), F.col("level").cast("string"),
+                                      F.lit(" code "), F.coalesce(F.col("code"), F.lit("null"))))
+    # as a filter the check also runs when the label itself isn't read
+    checked = grouped.where(F.when(F.col("n") > 1, repeated.cast("boolean")).otherwise(F.lit(True)))
+    return checked.select(F.col("level").cast("int").alias("level"), "code", "label")
 
 
 def build_level_labels(sheet_cells: DataFrame, config: CubeConfig = DEFAULT_CONFIG) -> DataFrame:

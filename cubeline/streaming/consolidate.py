@@ -1,17 +1,20 @@
 """Consolidation of landed cells as they stream in.
 
-Each micro-batch is one run of :class:`IncrementalConsolidation`, keyed by its
-batch id: the batch's cells merge into the per-release candidates of the
+Each micro-batch is one run of :class:`IncrementalConsolidation`, keyed by the
+streaming query's own id and its batch id: the batch's cells merge into the per-release candidates of the
 regions they touch, release acceptance is recomputed from the whole
 responses and metadata, and the consolidated table is rewritten region by
 region. There is no lateness cutoff; a late or repeated cell simply merges,
 and a bad cell arriving after its release's other cells rejects the release
-and brings back the next-best cells everywhere. A replayed batch id is
-skipped once committed, so restarts neither lose nor double-apply a batch.
+and brings back the next-best cells everywhere. A replayed batch is skipped once
+committed, so restarts neither lose nor double-apply a batch. A new checkpoint
+starts a new query, whose batches count as new.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
@@ -35,9 +38,11 @@ def run_consolidation(
     inc = IncrementalConsolidation(spark, store_root, config)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Spark writes the query's lasting id into its checkpoint before the first batch
+        query_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
         batch = batch.persist()
         try:
-            inc.apply(f"batch={batch_id}", batch, releases, responses, cube_variables, {"batch_id": batch_id})
+            inc.apply(f"query={query_id} batch={batch_id}", batch, releases, responses, cube_variables, {"batch_id": batch_id})
         finally:
             batch.unpersist()
 

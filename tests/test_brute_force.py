@@ -43,20 +43,29 @@ def test_approximate_counts_are_within_five_percent(spark, data_dir):
 def test_forecast_on_the_tables_matches_numpy(spark, data_dir):
     root = str(data_dir / "sf0.001")
     series = {}
-    for r in jobs.facts(spark, root).collect():
-        key = (r["region_code"], r["code4"], r["age"])
-        series.setdefault(key, {}).setdefault(r["year"], 0.0)
-        series[key][r["year"]] += r["employment"]
+    hidden = set()
+    for r in jobs.consolidate_releases(spark, root).collect():
+        year, code = (r["year"] or "").strip(), (r["code_4"] or "").rjust(4, "0")
+        if r["code_4"] is None or r["age"] is None or not year.removesuffix(".0").isdigit():
+            continue
+        key = (r["region_code"], code, r["age"].strip())
+        year = int(year.removesuffix(".0"))
+        if r["value"] is None:
+            hidden.add((key, year))
+        series.setdefault(key, {}).setdefault(year, 0.0)
+        series[key][year] += r["value"] or 0.0
+    series = {k: {y: v for y, v in p.items() if (k, y) not in hidden} for k, p in series.items()}
+    series = {k: p for k, p in series.items() if p}
+    target = max(max(p) for p in series.values()) + 1
     checked = 0
     for r in jobs.employment_forecast(spark, root).collect():
         points = series[(r["region_code"], r["code4"], r["age"])]
-        last = max(points)
-        recent = {y: v for y, v in points.items() if y > last - 5}
-        if len(recent) >= 2:
-            slope, icept = np.polyfit(list(recent), list(recent.values()), 1)
-            expected = max(slope * (last + 1) + icept, 0.0)
+        if len(points) >= 2:
+            slope, start = np.polyfit(np.array(list(points)) - target, list(points.values()), 1)
+            expected = max(start, 0.0)
         else:
-            expected = max(recent.values())
-        assert abs(r["forecast"] - expected) <= 1e-6 * max(1.0, abs(expected))
+            expected = max(points.values())
+        assert r["year"] == target and abs(r["forecast"] - expected) <= 1e-6 * max(1.0, abs(expected))
         checked += 1
     assert checked == len(series)
+

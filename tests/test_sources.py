@@ -7,7 +7,7 @@ import pytest
 from cubeline.schemas import CUBE_VARIABLES, LANDED_CELLS, PAYLOAD, SHEET_CELLS
 from cubeline.sources import cells as S
 from cubeline.sources.payload_store import StoredPayloadError, materialize_payload, payload_scan, payload_sink
-from cubeline.sources.sheets import LabelSheetError, build_level_labels, label_sheet_scan
+from cubeline.sources.sheets import LabelSheetError, build_level_labels, label_sheet_scan, unique_labels
 from tests.helpers import normalise
 
 
@@ -83,11 +83,18 @@ def test_label_sheet(spark):
         label_sheet_scan(sheet(spark, header_code="code"))
 
 
+def test_repeated_label_fails_even_when_only_counted(spark):
+    labels = spark.createDataFrame([(3, "011", "a"), (3, "011", "b")], "level int, code string, label string")
+    with pytest.raises(Exception, match="repeated label"):
+        unique_labels(labels).count()
+
+
 def test_payload_round_trip_keeps_text(spark, scratch):
     # made-up payload rows with leading zeros, empty, 'NA' and null labels, commas, quotes and line breaks
     rows = [("0114", "ssyk2012", 2, "01", "", 2020, 1, "25-29", 1.5, 2.0),
             ("0114", "ssyk2012", 4, "0110", "NA", 2020, 1, " 25-29", 0.1, 0.30000000000000004),
             ("0114", "ssyk2012", 3, "011", None, None, None, "", None, 3.0),
+            ("0114", "ssyk2012", 3, "012", "\\N", 2020, 1, "\\\\N", 1.0, 1.0),
             ("0114", "ssyk2012", 3, "251", 'a,b "q"\nnext', 2021, 2, "\t", 3.0, 3.0)]
     df = spark.createDataFrame(rows, PAYLOAD)
     folder = payload_sink(df, scratch + "/csv")
