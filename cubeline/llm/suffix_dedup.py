@@ -13,8 +13,6 @@ instead of a further induction. Null and short texts lose nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
