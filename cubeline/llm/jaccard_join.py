@@ -34,7 +34,8 @@ from cubeline.sources.storage import job_folder
 SHINGLE_WORDS = 5
 SMALL_SET = 128
 RANGES = 32
-GROUPS = 64
+GROUPS = 256
+COARSE = 64
 FANOUT = 32
 CROWD = 2048
 TASK_ROWS = 4096
@@ -81,28 +82,34 @@ class CountTree:
     """R-tree over the group counts of sets, packed in the order of their sizes.
 
     A query returns the points that may overlap enough: for a box or a point, the
-    overlap is at most the sum over the groups of the smaller count.
+    overlap is at most the sum over the groups of the smaller count. Boxes hold the
+    counts of groups taken together, which bound it too; points are then looked at group by group.
     """
 
     def __init__(self, points: np.ndarray):
-        self.points, self.sizes = points, points.sum(1)
-        self.order = np.lexsort((points[:, 0], self.sizes))
+        self.points, self.coarse = points, points.reshape(len(points), COARSE, -1).sum(2, dtype=np.int32)
+        self.sizes = self.coarse.sum(1)
+        self.order = np.lexsort((self.coarse[:, 0], self.sizes))
         self.levels = []  # of boxes, leaves first: (highest counts, smallest size)
-        high, low = points[self.order], self.sizes[self.order]
+        high, low = self.coarse[self.order], self.sizes[self.order]
         while len(high) > FANOUT:
             starts = np.arange(0, len(high), FANOUT)
             high, low = np.maximum.reduceat(high, starts), np.minimum.reduceat(low, starts)
             self.levels.append((high, low))
 
-    def candidates(self, k: int) -> np.ndarray:
-        point, size = self.points[k], self.sizes[k]
-        may = lambda high, low: 9 * np.minimum(high, point).sum(1) >= 4 * (low + size)
+    def _may(self, k: int, high: np.ndarray, low: np.ndarray, point: np.ndarray) -> np.ndarray:
+        return 9 * np.minimum(high, point).sum(1, dtype=np.int64) >= 4 * (low + self.sizes[k])
+
+    def candidates(self, k: int, apart: np.ndarray) -> np.ndarray:
+        """The points that may overlap enough with point k, of those that ``apart`` marks."""
         nodes = None
         for high, low in reversed(self.levels):
             nodes = np.arange(len(high)) if nodes is None else self._below(nodes, len(high))
-            nodes = nodes[may(high[nodes], low[nodes])]
+            nodes = nodes[self._may(k, high[nodes], low[nodes], self.coarse[k])]
         found = self.order if nodes is None else self.order[self._below(nodes, len(self.order))]
-        return found[may(self.points[found], self.sizes[found])]
+        found = found[apart[found]]
+        found = found[self._may(k, self.coarse[found], self.sizes[found], self.coarse[k])]
+        return found[self._may(k, self.points[found], self.sizes[found], self.points[k])]
 
     @staticmethod
     def _below(nodes: np.ndarray, n: int) -> np.ndarray:
@@ -111,25 +118,28 @@ class CountTree:
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each group."""
-    return np.bincount((shingles >> np.uint64(20) & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    """How many shingles fall into each group, in the smallest type that holds the counts."""
+    counts = np.bincount((shingles >> np.uint64(20) & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def unpack_counts(packed: list[bytes]) -> np.ndarray:
+    """The counts of several sets; the length of each tells its type."""
+    return np.stack([np.frombuffer(x, f"u{len(x) // GROUPS}") for x in packed])
 
 
 def surviving(points: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """Which sets may overlap enough with one that they aren't connected to yet."""
-    tree, found = CountTree(points), np.zeros(len(points), bool)
-    for k in range(len(points)):
-        near = tree.candidates(k)
-        found[k] = (roots[near] != roots[k]).any()
-    return found
+    tree = CountTree(points)
+    return np.array([len(tree.candidates(k, roots != roots[k])) > 0 for k in range(len(points))])
 
 
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets, enough to connect all that are connected."""
     tree, label, links = CountTree(np.stack([group_counts(s) for s in sets])), np.arange(len(sets)), []
     for k in range(len(sets) - 1):
-        near = tree.candidates(k)
-        near = near[(near > k) & (label[near] != label[k])]
+        near = tree.candidates(k, label != label[k])
+        near = near[near > k]
         if not len(near):
             continue
         sizes = np.array([len(sets[j]) for j in near])
@@ -181,7 +191,7 @@ def _survivors(table: pa.Table) -> pa.Table:
     """The rows whose group counts allow a new link within their shard."""
     kept = [table.schema.empty_table()]
     for shard in _shards(table):
-        points = np.frombuffer(b"".join(shard["_counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        points = unpack_counts(shard["_counts"].to_pylist())
         kept.append(shard.filter(pa.array(surviving(points, shard["_root"].to_numpy()))))
     return pa.concat_tables(kept).select(["_key", "_id", "_parts"])
 
