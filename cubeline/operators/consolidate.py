@@ -94,6 +94,12 @@ def release_precedence(
     )
 
 
+def counted_cells(cells: DataFrame, precedence: DataFrame) -> DataFrame:
+    """Cells of accepted releases with their priority, without excluded ages; one join with the release table."""
+    return cells.join(precedence, "source_table", "inner").where(
+        ~F.coalesce(F.array_contains("excluded_ages", F.col("age")), F.lit(False)))
+
+
 def winning_cells(
     cells: DataFrame,
     precedence: DataFrame,
@@ -109,8 +115,7 @@ def winning_cells(
     ``carry`` names further cell columns to keep with each winner.
     """
     kept = (
-        cells.join(precedence, "source_table", "inner")
-        .where(~F.coalesce(F.array_contains("excluded_ages", F.col("age")), F.lit(False)))
+        counted_cells(cells, precedence)
         .select(*CELL_KEY, "priority", "response_id", "cell_pos", "value", "source_table", *carry)
         .transform(lambda df: exclude_codes(df, config))
     )

@@ -8,6 +8,7 @@ the landed files) and lets Spark scan them with pruning afterwards.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,15 @@ from cubeline.operators import hierarchy as H
 from cubeline.operators.labels import apply_labels
 from cubeline.schemas import CONSOLIDATED, PAYLOAD, PAYLOAD_COLUMNS
 from cubeline.sources import cells as S
+from cubeline.sources.payload_store import current_payload
 from cubeline.sources.sheets import build_level_labels
-from cubeline.sources.storage import job_folder
+from cubeline.sources.storage import files_state, job_folder, shared_root
 from cubeline.sources.tables import Inputs
 
 
+PAYLOAD_INPUTS = ["landed_cells", "responses", "releases", "cube_variables", "sheet_cells"]
+
+
 class CubeBuild:
     """Plans and stores the stages of the cube for one folder of landed tables."""
 
@@ -101,5 +106,16 @@ class CubeBuild:
         self.payload_plan().select(*PAYLOAD_COLUMNS).write.partitionBy("level").parquet(folder)
         return self.spark.read.schema(PAYLOAD).parquet(folder).select(*PAYLOAD_COLUMNS)
 
+    @cached_property
+    def served(self) -> DataFrame:
+        """The labelled payload as stored for the present state of the input tables; built only after a change.
+
+        Queries that only read the payload use this, so they don't scan the landed cells again.
+        """
+        paths = [f"{self.inputs.root.rstrip('/')}/{name}.parquet" for name in PAYLOAD_INPUTS]
+        tag = hashlib.sha1(f"{self.inputs.root.rstrip('/')} {self.config}".encode()).hexdigest()[:16]
+        store = f"{shared_root(self.spark)}/cubeline/served/{tag}"
+        return current_payload(self.spark, store, self.payload_plan, files_state(self.spark, paths))
+
     def selections(self) -> DataFrame:
         return self.inputs.selections

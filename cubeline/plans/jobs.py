@@ -15,14 +15,16 @@ from cubeline.functions.scalars import clean_text, pad_code, parse_measure, pars
 from cubeline.operators import consolidate as C
 from cubeline.operators import explore as E
 from cubeline.operators import hierarchy as H
+from cubeline.operators import impact as I
 from cubeline.operators import reports as R
 from cubeline.operators.labels import apply_labels
 from cubeline.operators.ordering import top_rows, with_global_position
 from cubeline.plans.build import CubeBuild
+from cubeline.schemas import PAYLOAD, PAYLOAD_COLUMNS
 from cubeline.sources import cells as S
 from cubeline.sources import sheets as SH
-from cubeline.sources.payload_store import materialize_payload, payload_scan, payload_sink
-from cubeline.sources.storage import job_folder, shared_root
+from cubeline.sources.payload_store import payload_scan, payload_sink
+from cubeline.sources.storage import job_folder
 
 SORT_ORDER = ["region_code", "level", "code", "year", "age"]
 UNION_COLUMNS = [
@@ -88,7 +90,9 @@ def cells_without_excluded_ages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(b: CubeBuild) -> DataFrame:
-    return C.latest_source_wins(_cells_without_excluded_ages(b)).select(*WINNER_COLUMNS)
+    # copies of a cell don't change the winner, and only winners need their member's text
+    kept = C.latest_source_wins(C.counted_cells(b.raw_cells(dedupe=False), b.precedence()))
+    return C.attach_member_label(kept, b.members()).select(*WINNER_COLUMNS)
 
 
 def latest_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +204,9 @@ def unlabelled_payload(spark: SparkSession, root: str) -> DataFrame:
 
 def stacked_levels(spark: SparkSession, root: str) -> DataFrame:
     """The four level tables, each shaped separately, stacked into one."""
-    rows = CubeBuild(spark, root).unlabelled_payload()
+    folder = job_folder(spark, "levels")  # written by level, so that the rollup runs once for all four
+    CubeBuild(spark, root).unlabelled_payload().write.partitionBy("level").parquet(folder)
+    rows = spark.read.schema(PAYLOAD).parquet(folder).select(*PAYLOAD_COLUMNS)
     return H.union_levels([rows.where(F.col("level") == lv) for lv in DEFAULT_CONFIG.levels])
 
 
@@ -239,17 +245,17 @@ def build_payload(spark: SparkSession, root: str) -> DataFrame:
 
 def sorted_payload(spark: SparkSession, root: str) -> DataFrame:
     """Payload rows numbered in region, level, code, year and age order."""
-    return with_global_position(CubeBuild(spark, root).payload, SORT_ORDER)
+    return with_global_position(CubeBuild(spark, root).served, SORT_ORDER)
 
 
 def payload_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first five payload rows in sort order."""
-    return top_rows(CubeBuild(spark, root).payload, SORT_ORDER, 5)
+    return top_rows(CubeBuild(spark, root).served, SORT_ORDER, 5)
 
 
 def stored_csv_payload(spark: SparkSession, root: str) -> DataFrame:
     """The payload written as headed CSV into a new folder and read back."""
-    folder = payload_sink(CubeBuild(spark, root).payload, job_folder(spark, "payload_csv"))
+    folder = payload_sink(CubeBuild(spark, root).served, job_folder(spark, "payload_csv"))
     return payload_scan(spark, folder)
 
 
@@ -258,22 +264,14 @@ def scanned_csv_payload(spark: SparkSession, root: str) -> DataFrame:
     return stored_csv_payload(spark, root)
 
 
-def materialized_payload(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
-    """The stored payload of a version, built and stored first when missing."""
-    b = CubeBuild(spark, root)
-    store = f"{shared_root(spark)}/cubeline/materialized/{_folder_tag(root)}"
-    return materialize_payload(spark, store, b.payload_plan, version)
-
-
-def _folder_tag(root: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+def materialized_payload(spark: SparkSession, root: str) -> DataFrame:
+    """The payload stored for the present input tables, built and stored first when missing."""
+    return CubeBuild(spark, root).served
 
 
 # ---- explore -----------------------------------------------------------------
 def _slice(b: CubeBuild) -> DataFrame:
-    return E.slice_payload(b.selections(), b.payload)
+    return E.slice_payload(b.selections(), b.served)
 
 
 def selection_slices(spark: SparkSession, root: str) -> DataFrame:
@@ -283,18 +281,18 @@ def selection_slices(spark: SparkSession, root: str) -> DataFrame:
 
 def choices(spark: SparkSession, root: str) -> DataFrame:
     """Selectable labels per region and level, in code order."""
-    return E.level_choices(CubeBuild(spark, root).payload)
+    return E.level_choices(CubeBuild(spark, root).served)
 
 
 def displays(spark: SparkSession, root: str) -> DataFrame:
     """'<code> - <label>' for every code and label of the payload."""
-    return E.display_labels(CubeBuild(spark, root).payload)
+    return E.display_labels(CubeBuild(spark, root).served)
 
 
 def pruned_selections(spark: SparkSession, root: str) -> DataFrame:
     """Each selection's chosen labels that exist at its region and level."""
     b = CubeBuild(spark, root)
-    return E.prune_selection(b.selections(), E.level_choices(b.payload))
+    return E.prune_selection(b.selections(), E.level_choices(b.served))
 
 
 def points(spark: SparkSession, root: str) -> DataFrame:
@@ -322,6 +320,12 @@ def answer_selections(spark: SparkSession, root: str) -> DataFrame:
     return E.selection_series(_slice(CubeBuild(spark, root)))
 
 
+def served_selections(spark: SparkSession, root: str) -> DataFrame:
+    """What each dashboard request gets from the stored payload, and which of its labels it doesn't."""
+    b = CubeBuild(spark, root)
+    return E.answer_log(b.selections(), _slice(b))
+
+
 # ---- reports -----------------------------------------------------------------
 def landing_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per release: landed rows, cells and counts of each kind of bad cell."""
@@ -335,7 +339,7 @@ def duplicate_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _history(b: CubeBuild) -> DataFrame:
-    return R.revision_history(C.exclude_codes(_cells_without_excluded_ages(b)))
+    return R.revision_history(C.exclude_codes(C.counted_cells(b.raw_cells(dedupe=False), b.precedence())))
 
 
 def revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -362,12 +366,12 @@ def labels_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def level_sums(spark: SparkSession, root: str) -> DataFrame:
     """Per region and year: employment at each level and whether the levels agree."""
-    return R.level_sum_check(CubeBuild(spark, root).payload)
+    return R.level_sum_check(CubeBuild(spark, root).served)
 
 
 def child_sums(spark: SparkSession, root: str) -> DataFrame:
     """Per region, year and level: child counts against the codes one level down."""
-    return R.child_count_check(CubeBuild(spark, root).payload)
+    return R.child_count_check(CubeBuild(spark, root).served)
 
 
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +385,28 @@ def failed_requests(spark: SparkSession, root: str) -> DataFrame:
     return R.failed_requests_report(CubeBuild(spark, root).inputs.responses)
 
 
+def release_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per release, region and year: cells superseded by a newer release, and those whose figure changes."""
+    return I.release_overlap(_history(CubeBuild(spark, root)))
+
+
+def newest_release_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Payload figures that the newest accepted release changes, adds or removes."""
+    b = CubeBuild(spark, root)
+    accepted = C.accepted_releases(b.inputs.releases, b.rejected)
+    newest = accepted.agg(F.max_by("source_table", "priority")).first()[0] or ""
+    folder = job_folder(spark, "release_impact")
+    I.with_and_without(_history(b), newest).write.parquet(folder)
+    cells = spark.read.parquet(folder)
+    H.require_rows(cells.where("_after"), H.prepare_facts(cells.where("_after"), b.config))
+    return I.release_impact(cells, newest, b.config)
+
+
+def employment_shift_share(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly employment change per region and 3-digit group, split by its causes."""
+    return I.shift_share(CubeBuild(spark, root).facts())
+
+
 # ---- estimates ---------------------------------------------------------------
 def approx_keys(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct (region, code, age, year) keys per release (HyperLogLog, 1% error)."""
@@ -511,11 +537,11 @@ def county_totals(spark: SparkSession, root: str) -> DataFrame:
     from cubeline.operators.regional import county_employment
 
     b = CubeBuild(spark, root)
-    return county_employment(b.payload, b.inputs.regions)
+    return county_employment(b.served, b.inputs.regions)
 
 
 def year_on_year(spark: SparkSession, root: str) -> DataFrame:
     """Year-on-year change of every payload series."""
     from cubeline.operators.regional import yearly_change
 
-    return yearly_change(CubeBuild(spark, root).payload)
+    return yearly_change(CubeBuild(spark, root).served)

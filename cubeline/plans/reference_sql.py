@@ -453,6 +453,29 @@ FROM cells c LEFT JOIN responses r ON r.response_id = c.response_id
 LEFT JOIN winners w ON w.response_id = c.response_id AND w.cell_pos = c.cell_pos
 GROUP BY c.source_table"""
 
+RELEASE_OVERLAPS = _with(*_ALL, _HISTORY) + """,
+final AS (SELECT region_code, code_4, age, "year", value_num AS final FROM hist WHERE is_winner)
+SELECT source_table, h.region_code, h."year", count(*) AS n_cells, count(*) FILTER (NOT is_winner) AS n_superseded,
+       count(*) FILTER (NOT is_winner AND value_num IS DISTINCT FROM final) AS n_changed
+FROM hist h JOIN final f ON h.region_code IS NOT DISTINCT FROM f.region_code AND h.code_4 IS NOT DISTINCT FROM f.code_4
+  AND h.age IS NOT DISTINCT FROM f.age AND h."year" IS NOT DISTINCT FROM f."year"
+GROUP BY ALL"""
+SERVED_SELECTIONS = _with(*_EXPLORE) + """,
+answer AS (SELECT selection_id, count(*) AS n, count(DISTINCT label) AS labels, count(DISTINCT "year") AS years,
+                  sum(employment) AS employment, list(DISTINCT label) AS found FROM slice GROUP BY selection_id)
+SELECT s.selection_id, coalesce(n, 0) AS n_rows, coalesce(a.labels, 0) AS n_labels, coalesce(years, 0) AS n_years,
+       coalesce(employment, 0) AS employment,
+       list_sort(list_distinct(list_filter(coalesce(s.labels, []), lambda x: x IS NOT NULL AND NOT coalesce(list_contains(found, x), false)))) AS missing
+FROM selections s LEFT JOIN answer a USING (selection_id)"""
+SHIFT_SHARE = _with(*_ALL, _FACTS) + """,
+yearly AS (SELECT region_code, code3, "year", sum(employment) AS e FROM facts GROUP BY ALL),
+pairs AS (SELECT c.region_code, c.code3, c."year", p.e AS base, c.e AS "current"
+          FROM yearly c JOIN yearly p ON c.region_code = p.region_code AND c.code3 = p.code3 AND c."year" = p."year" + 1),
+growth AS (SELECT *, sum("current") OVER y / nullif(sum(base) OVER y, 0) AS n, sum("current") OVER c / nullif(sum(base) OVER c, 0) AS c
+           FROM pairs WINDOW y AS (PARTITION BY "year"), c AS (PARTITION BY "year", code3))
+SELECT region_code, code3, "year", base, "current", "current" - base AS change, round(coalesce(base * (n - 1) + 0 * c, 0), 3) AS "national",
+       round(coalesce(base * (c - n), 0), 3) AS mix, round(coalesce("current" - base * c, "current" - base), 3) AS regional
+FROM growth"""
 FAILED_REQUESTS = "SELECT * FROM responses WHERE http_status <> 200 OR error IS NOT NULL"
 
 COUNTY_TOTALS = _with(*_ALL, _FACTS, _ROLLUP, _LABELS) + """,

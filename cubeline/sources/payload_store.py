@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cubeline.schemas import PAYLOAD, PAYLOAD_COLUMNS
-from cubeline.sources.storage import is_complete, list_folders
+from cubeline.sources.storage import is_complete, list_folders, remove_own_folder
 
 log = logging.getLogger(__name__)
 
@@ -113,13 +113,15 @@ def _read_stored(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def materialize_payload(
-    spark: SparkSession, root: str, build: Callable[[], DataFrame], version: str = "v1"
+    spark: SparkSession, root: str, build: Callable[[], DataFrame], version: str = "v1",
+    on_stored: Callable[[str], None] = lambda folder: None,
 ) -> DataFrame:
     """The stored payload of ``version``, building and storing it when no complete copy exists.
 
     The newest complete copy whose schema matches is reused after a one-row
     probe. Otherwise ``build()`` runs and its rows are written, partitioned by
-    level, to a new folder of the version; a failed write still returns them.
+    level, to a new folder of the version, which ``on_stored`` is told; a failed
+    write still returns them.
     """
     base = _version_root(root, version)
     for folder, _mtime in reversed(list_folders(spark, base)):
@@ -133,5 +135,23 @@ def materialize_payload(
     except Exception as exc:  # storing is best effort; the rows are still returned
         log.warning("could not store payload %s: %s", target, exc)
         return built
+    on_stored(target)
     stored = _read_stored(spark, target)
     return stored if stored is not None else built
+
+
+_own_copies: dict[str, str] = {}  # store -> the copy that this process wrote there last
+
+
+def current_payload(spark: SparkSession, root: str, build: Callable[[], DataFrame], state: str) -> DataFrame:
+    """The payload stored for one ``state`` of its input tables, built when there is none.
+
+    When a new state replaces a copy that this process wrote, that copy is removed; collect results that
+    read it before. Copies of other processes are left to the storage folder's own expiry.
+    """
+    def stored(folder: str) -> None:
+        if root in _own_copies:
+            remove_own_folder(spark, _own_copies[root])
+        _own_copies[root] = folder
+
+    return materialize_payload(spark, root, build, state, stored)

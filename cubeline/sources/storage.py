@@ -9,8 +9,10 @@ a fresh sub-folder, so a reader never sees a half-written table.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,6 +50,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under the paths; their content isn't read."""
+    files = reduce(DataFrame.unionByName, (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p).select("path", "length", "modificationTime")
+        for p in paths))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "{}-{}".format(*files.agg(F.count("*"), F.abs(F.coalesce(F.sum(one), F.lit(0)))).first())
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process has written itself."""
+    fs, hpath = _fs(spark, folder)
+    fs.delete(hpath, True)
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """Sub-folders of ``folder`` with their modification times, oldest first."""
     fs, hpath = _fs(spark, folder)

@@ -64,6 +64,9 @@ CASES = [
     (jobs.late_landings, Q.LATE_LANDINGS),
     (jobs.failed_requests, Q.FAILED_REQUESTS),
     (jobs.county_totals, Q.COUNTY_TOTALS),
+    (jobs.release_overlaps, Q.RELEASE_OVERLAPS),
+    (jobs.served_selections, Q.SERVED_SELECTIONS),
+    (jobs.employment_shift_share, Q.SHIFT_SHARE),
     (jobs.year_on_year, Q.YEAR_ON_YEAR),
 ]
 
