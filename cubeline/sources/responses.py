@@ -68,3 +68,49 @@ def read_cube_responses(spark: SparkSession, root: str) -> tuple[DataFrame, Data
         cells.select(*[F.col(f.name).cast(f.dataType) for f in LANDED_CELLS.fields]),
         responses.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields]),
     )
+
+
+FETCHED_DOCUMENT = T.StructType([T.StructField(n, T.StringType()) for n in ("source_table", "region_code", "requested_at", "document")]
+                                + [T.StructField("response_id", T.LongType())])
+
+
+def read_fetched_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Response documents kept as text with their request, one JSON object per line; ``data`` is null if unreadable."""
+    corrupt = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    parsed = F.from_json("document", RESPONSE_DOCUMENT, corrupt)
+    rows = spark.read.schema(FETCHED_DOCUMENT).option("mode", "FAILFAST").json(folder).withColumn("_parsed", parsed)
+    return rows.select("source_table", "region_code", F.col("requested_at").cast("timestamp_ntz").alias("requested_at"), "response_id",
+                       F.when(F.col("_parsed._corrupt_record").isNull(), F.col("_parsed.data")).alias("data"))
+
+
+def unusable_releases(documents: DataFrame) -> DataFrame:
+    """Releases to leave out whole: those with an unreadable document, a key of under three parts or an empty values list."""
+    data = F.col("data")
+    reasons = {
+        "n_unreadable": data.isNull(),
+        "n_short_keys": F.exists(data, lambda e: F.coalesce(F.size(e["key"]), F.lit(0)) < 3),
+        "n_empty_values": F.exists(data, lambda e: F.coalesce(F.size(e["values"]) == 0, F.lit(False))),
+    }
+    counted = documents.groupBy("source_table").agg(*(F.count_if(found).alias(name) for name, found in reasons.items()))
+    return counted.where(" + ".join(reasons) + " > 0")
+
+
+def latest_fetched(documents: DataFrame, unusable: DataFrame) -> DataFrame:
+    """Each usable release's figure per cell from the document fetched last, whatever order the files are read in.
+
+    At equal times the higher ``response_id`` wins, and within a document the later element.
+    """
+    elements = documents.join(unusable.select("source_table"), "source_table", "left_anti").select(
+        "source_table", "region_code", "requested_at", "response_id", F.posexplode("data").alias("_pos", "_element"))
+    part = lambda k, name: F.get("_element.key", F.lit(k)).alias(name)
+    cells = elements.select("*", part(0, "code_4"), part(1, "age"), part(2, "year"), F.get("_element.values", F.lit(0)).alias("value"))
+    return cells.groupBy("source_table", "region_code", "code_4", "age", "year").agg(
+        F.max_by("value", F.struct("requested_at", "response_id", "_pos")).alias("value"),
+        F.max("requested_at").alias("fetched_at"), F.count("*").alias("n_elements"))
+
+
+def ingest_documents(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    """Latest fetched figures of the documents in ``folder``; the releases left out are written to ``report``."""
+    documents = read_fetched_documents(spark, folder)
+    unusable_releases(documents).write.parquet(report)
+    return latest_fetched(documents, spark.read.parquet(report))
