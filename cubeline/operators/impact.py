@@ -72,3 +72,20 @@ def shift_share(facts: DataFrame) -> DataFrame:
         "region_code", "code3", "year", "base", "current", (current - base).alias("change"),
         part(base * (F.col("_nation") - 1), F.lit(0.0)).alias("national"), part(base * (group - F.col("_nation")), F.lit(0.0)).alias("mix"),
         part(current - base * group, current - base).alias("regional"))
+
+
+def cohort_change(facts: DataFrame, config: CubeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each five-year age band against the next younger one five years earlier: the same people, as far as they stay.
+
+    Bands from 25-29 to 60-64 take part. People of one band are born in the same years wherever they are
+    counted, so one window per birth year meets both figures without a join.
+    """
+    key = ["region_code", "level", "code"]
+    low = F.substring("age", 1, 2).try_cast("int")
+    bands = (facts.where(F.col("age").isin([f"{a}-{a + 4}" for a in range(25, 65, 5)])).transform(lambda f: explode_levels(f, config))
+             .groupBy(*key, "year", "age").agg(F.sum("employment").alias("employment")).withColumn("_low", low))
+    born = Window.partitionBy(*key, F.col("year") - F.col("_low")).orderBy("_low")
+    met = bands.withColumn("earlier", F.lag("employment").over(born)).withColumn("_before", F.lag("_low").over(born))
+    return met.where("_before = _low - 5").select(
+        "region_code", F.col("level").cast("int").alias("level"), "code", "year", "age", "earlier", "employment",
+        (F.col("employment") - F.col("earlier")).alias("net_change"), F.try_divide("employment", "earlier").alias("ratio"))

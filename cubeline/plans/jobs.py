@@ -407,6 +407,11 @@ def employment_shift_share(spark: SparkSession, root: str) -> DataFrame:
     return I.shift_share(CubeBuild(spark, root).facts())
 
 
+def cohort_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each age band's employment against the same people five years earlier."""
+    return I.cohort_change(CubeBuild(spark, root).facts())
+
+
 # ---- estimates ---------------------------------------------------------------
 def approx_keys(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct (region, code, age, year) keys per release (HyperLogLog, 1% error)."""

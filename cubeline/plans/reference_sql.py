@@ -476,6 +476,13 @@ growth AS (SELECT *, sum("current") OVER y / nullif(sum(base) OVER y, 0) AS n, s
 SELECT region_code, code3, "year", base, "current", "current" - base AS change, round(coalesce(base * (n - 1) + 0 * c, 0), 3) AS "national",
        round(coalesce(base * (c - n), 0), 3) AS mix, round(coalesce("current" - base * c, "current" - base), 3) AS regional
 FROM growth"""
+COHORT_CHANGES = _with(*_ALL, _FACTS) + """,
+bands AS (SELECT region_code, level, code, "year", age, CAST(age[1:2] AS INT) AS low, sum(employment) AS e
+          FROM (SELECT region_code, "year", age, employment, unnest([1, 2, 3, 4]) AS level, unnest([code1, code2, code3, code4]) AS code FROM facts)
+          WHERE age IN ('25-29', '30-34', '35-39', '40-44', '45-49', '50-54', '55-59', '60-64') GROUP BY ALL)
+SELECT n.region_code, n.level, n.code, n."year", n.age, o.e AS earlier, n.e AS employment, n.e - o.e AS net_change, n.e / nullif(o.e, 0) AS ratio
+FROM bands n JOIN bands o ON n.region_code = o.region_code AND n.level = o.level AND n.code = o.code
+  AND o."year" = n."year" - 5 AND o.low = n.low - 5"""
 FAILED_REQUESTS = "SELECT * FROM responses WHERE http_status <> 200 OR error IS NOT NULL"
 
 COUNTY_TOTALS = _with(*_ALL, _FACTS, _ROLLUP, _LABELS) + """,

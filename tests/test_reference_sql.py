@@ -64,6 +64,7 @@ CASES = [
     (jobs.late_landings, Q.LATE_LANDINGS),
     (jobs.failed_requests, Q.FAILED_REQUESTS),
     (jobs.county_totals, Q.COUNTY_TOTALS),
+    (jobs.cohort_changes, Q.COHORT_CHANGES),
     (jobs.release_overlaps, Q.RELEASE_OVERLAPS),
     (jobs.served_selections, Q.SERVED_SELECTIONS),
     (jobs.employment_shift_share, Q.SHIFT_SHARE),
