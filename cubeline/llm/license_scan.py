@@ -40,7 +40,7 @@ LICENSES = {
     "CC BY-NC": "Licensed under CC BY-NC 4.0.",
     "CC BY-ND": "Licensed under CC BY-ND 4.0.",
     "CC0": "Dedicated to the public domain under CC0 1.0.",
-    "All rights reserved": "Copyright. All rights reserved.",
+    "All rights reserved": "All rights reserved.",
 }
 
 FOUND_TYPE = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.StructField("coverage", T.DoubleType()),

@@ -95,6 +95,16 @@ def test_license_notices_are_found_in_place(spark):
     assert len(found) == len(texts()) and not any(r.licenses for r in found)
 
 
+def test_every_notice_is_found_alone_and_behind_a_holder():
+    scanner = license_scan.Scanner(license_scan.LICENSES)
+    for name, notice in license_scan.LICENSES.items():
+        for text in (notice, f"Some text.\n{notice}\nMore text.", f"Copyright (c) 2019 The Made-up Holder of Several Words Ltd. {notice}"):
+            assert (name, 1.0) in [(found, coverage) for found, coverage, _ in scanner.scan(text)]
+    for text in ("All rights reserved.", "Copyright 2019 The Made-up Holder of Several Words Ltd. All rights reserved."):
+        assert [found for found, _, _ in scanner.scan(text)] == ["All rights reserved"]
+    assert scanner.scan("all the rights of a reader") == []
+
+
 def test_budgets_move_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "en", "x", 10), ("a", "en", "y", 1000), ("a", "de", "z", 1000), ("b", "en", "w", 1000)],
                                    "_domain string, _language string, _source string, _tokens long")
