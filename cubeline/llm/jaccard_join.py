@@ -14,7 +14,8 @@ more similar pairs practically always.
 
 Equal sets are compared once. Shards are worked through in turns, the first few keys
 of each document first: later shards whose documents are already connected are left
-out. Texts that are null or without words have an empty set and link with nothing.
+out. A shared key may be among the first of one document and the later ones of another,
+so each turn takes the keys of earlier turns along, but for shards that gain no member. Texts that are null or without words have an empty set and link with nothing.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ COARSE = 64
 FANOUT = 32
 CROWD = 2048
 TASK_ROWS = 4096
-TURNS = (3, 10, RANGES)  # keys of each kind that are used up after every turn
+TURNS = (3, 10, RANGES)  # keys of each kind that every turn uses
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -63,7 +64,7 @@ def _level(n: float) -> int:
 
 
 def shard_keys(shingles: np.ndarray) -> list[np.ndarray]:
-    """Keys of which two sets with a similarity of 0.8 or more share one, by the turn that uses them."""
+    """Keys of which two sets with a similarity of 0.8 or more share one, by the first turn that uses them."""
     n, keys = len(shingles), []
     if n <= SMALL_SET:
         keys.append(mix(shingles[: n - (4 * n + 4) // 5 + 1] if n else shingles))
@@ -228,12 +229,13 @@ def _one_of_each(shards: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Links found in the shards of (``_key``, ``_id``), but for shards that ``roots`` connects already."""
+    """Links found in the shards of (``_key``, ``_id``, ``_new``), but for shards without new members or that ``roots`` connects already."""
     spark = docs.sparkSession
     rooted = keyed.withColumn("_root", F.col("_id")) if roots is None else keyed.join(
-        roots.select(F.col("node").alias("_id"), "root"), "_id", "left").select("_key", "_id", F.coalesce("root", "_id").alias("_root"))
-    shards = rooted.groupBy("_key").agg(F.count("*").alias("_n"), _members(), F.min("_root").alias("_a"), F.max("_root").alias("_b"))
-    shards = _one_of_each(shards.where("_a < _b"))
+        roots.select(F.col("node").alias("_id"), "root"), "_id", "left").select("_key", "_id", "_new", F.coalesce("root", "_id").alias("_root"))
+    shards = rooted.groupBy("_key").agg(F.count("*").alias("_n"), _members(), F.min("_root").alias("_a"), F.max("_root").alias("_b"),
+                                         F.max("_new").alias("_grown"))
+    shards = _one_of_each(shards.where("_grown AND _a < _b"))
     members_at, near_at, links_at = (job_folder(spark, "shards") for _ in range(3))
     parts = F.ceil(F.col("_n") / CROWD).cast("int").alias("_parts")
     rooted.join(shards, "_key").select("_key", "_id", "_root", parts).write.parquet(members_at)
@@ -248,6 +250,13 @@ def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFram
     return spark.read.parquet(links_at)
 
 
+def _keys_until(described: DataFrame, turn: int) -> DataFrame:
+    """``_key``, ``_id`` and whether the document has the key only from this turn on (``_new``)."""
+    mark = lambda new: lambda key: F.struct(key.alias("_key"), F.lit(new).alias("_new"))
+    lists = [F.transform(f"_keys{k}", mark(k == turn)) for k in range(turn + 1)]
+    return described.select("_id", F.inline(F.concat(*lists)))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for every document."""
     spark = docs.sparkSession
@@ -265,7 +274,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     repeated = firsts.where("_first <> _id").select("_id")
     roots = None
     for k in range(len(TURNS)):
-        keyed = described.select("_id", F.explode(f"_keys{k}").alias("_key")).join(repeated, "_id", "left_anti")
+        keyed = _keys_until(described, k).join(repeated, "_id", "left_anti")
         links = _links(texts, keyed, described.select("_id", "_counts"), roots)
         roots = component_roots(links if roots is None else roots.unionByName(links))
     return firsts.join(roots.select(F.col("node").alias("_first"), "root"), "_first", "left").select(

@@ -92,6 +92,16 @@ def test_similar_sets_share_a_shard_key():
     assert missed == 0
 
 
+def test_short_similar_documents_meet_in_one_turn(spark):
+    rng = np.random.default_rng(6)
+    pairs = []
+    for _ in range(3000):  # 25 shingles against 20 of them
+        words = [f"w{chr(97 + a)}{chr(97 + b)}{chr(97 + c)}" for a, b, c in rng.integers(0, 26, (29, 3))]
+        pairs += [" ".join(words), " ".join(words[:24])]
+    rows = jaccard_join.similar_documents(documents(spark, pairs)).collect()
+    assert [r for r in rows if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_embedding_links_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 16))
