@@ -12,7 +12,10 @@ and neighbouring windows mostly share theirs. So the steps are:
    that says which windows of a passage also stand in an earlier one;
 5. give every text its repeated spans.
 
-The search of step 4 is the caller's.
+The search of step 4 is the caller's. An anchor with more passages than a shard should
+hold, such as a phrase that many texts have in different surroundings, is left out of
+it: its windows are spread by the hash of their whole content, and the first place of
+each is kept, which says the same.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubeline.llm.text_arrays import byte_slices, powers, span_hash
 from cubeline.operators.joins import broadcast_if_small
@@ -92,11 +96,11 @@ def covered(n: int, spans: list[dict]) -> np.ndarray:
 
 
 def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, within: bool, kind: type,
-                   search: Callable[[Passages], np.ndarray]) -> DataFrame:
+                   sums: Callable[[np.ndarray], np.ndarray], search: Callable[[Passages], np.ndarray]) -> DataFrame:
     """(_id, _spans) of the texts (_id, _text) that hold windows which also start earlier.
 
     ``within`` counts earlier places in the same text too, else only texts with a smaller id. ``kind`` is the numpy
-    type of a unit. ``search`` gets the
+    type of a unit, ``sums`` gives the prefix sums of the hashes of units. ``search`` gets the
     passages of a shard and returns the positions of those windows that also start in an earlier passage.
     """
     spark = texts.sparkSession
@@ -160,13 +164,16 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
     texts.join(wanted, "_id").mapInArrow(passages, _PASSAGE_TYPE).write.parquet(passages_at)
     places = spark.read.parquet(passages_at)
 
+    unit = np.dtype(kind)
     key = ["_anchor", "_content"]
-    distinct = places.groupBy(*key).agg(F.min(F.struct("_id", "_start", "_units")).alias("_first"))
-    size = places.agg(F.sum(F.length("_units"))).first()[0] or 0
+    length = F.sum((F.col("_windows") + window - 1) * unit.itemsize).alias("_bytes")
+    crowded_at = job_folder(spark, "repeats")
+    places.groupBy("_anchor").agg(length).where(F.col("_bytes") > SHARD_BYTES).select("_anchor").write.parquet(crowded_at)
+    crowded = broadcast_if_small(spark.read.parquet(crowded_at))
+    distinct = lambda some: some.groupBy(*key).agg(F.min(F.struct("_id", "_start", "_units")).alias("_first")).select(*key, "_first.*")
+    size = places.agg(length).first()[0] or 0
     shards = max(1, size // SHARD_BYTES)
 
-    unit = np.dtype(kind)
-
     def look(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         packed = table["_units"].to_pylist()
@@ -181,10 +188,31 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
         return table.drop_columns(["_units"]).rename_columns({"_id": "_first_id", "_start": "_first_start"}).append_column(
             "_hits", pa.array(spans, _SPANS))
 
-    (distinct.select(*key, "_first.*").groupBy(F.pmod("_anchor", F.lit(shards)).alias("_shard"))
+    def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 1024):
+                part = batch.slice(low, 1024)
+                packed = part["_units"].to_pylist()
+                begin = np.cumsum([0, *(len(x) // unit.itemsize for x in packed)])
+                running = sums(np.frombuffer(b"".join(packed), unit))
+                n = np.diff(begin) - window + 1
+                row = np.repeat(np.arange(len(part)), n)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                at = begin[row] + offset
+                yield pa.RecordBatch.from_pydict({
+                    **{c: part[c].take(pa.array(row)) for c in (*key, "_id", "_start")}, "_offset": pa.array(offset),
+                    "_window": pa.array(span_hash(running, at, at + window).view(np.int64))})
+
+    (distinct(places.join(crowded, "_anchor", "left_anti")).groupBy(F.pmod("_anchor", F.lit(shards)).alias("_shard"))
      .applyInArrow(look, f"_anchor long, _content long, _first_id long, _first_start long, _hits {_SPANS_TYPE}")
      .write.parquet(found_at))
     found = spark.read.parquet(found_at)
+    if not crowded.isEmpty():
+        windows_at = job_folder(spark, "repeats")
+        (distinct(places.join(crowded, "_anchor", "left_semi"))
+         .mapInArrow(window_hashes, "_anchor long, _content long, _id long, _start long, _offset long, _window long")
+         .write.parquet(windows_at))
+        found = found.unionByName(_first_places(spark.read.parquet(windows_at), within))
     is_first = F.col("_id") == F.col("_first_id")
     if within:
         is_first &= F.col("_start") == F.col("_first_start")
@@ -195,9 +223,33 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
     return hits.groupBy("_id").agg(F.collect_list(span).alias("_spans")).unionByName(copies.select("_id", whole_text))
 
 
+def _first_places(windows: DataFrame, within: bool) -> DataFrame:
+    """What a search finds in the passages, from the hashes of all their windows."""
+    place = F.struct("_id", (F.col("_start") + F.col("_offset")).alias("_at")) if within else F.col("_id")
+    firsts = windows.groupBy("_window").agg(F.min(place).alias("_low"), F.max(place).alias("_high"))
+    firsts = broadcast_if_small(firsts.where("_low < _high").select("_window", "_low"))
+    passage = ["_anchor", "_content", "_id", "_start"]
+    hits = windows.join(firsts, "_window").where(place > F.col("_low")).groupBy(*passage).agg(F.collect_list("_offset").alias("_at"))
+    passages = windows.where("_offset = 0").select(passage)
+    return passages.join(hits, passage, "left").select(
+        "_anchor", "_content", F.col("_id").alias("_first_id"), F.col("_start").alias("_first_start"), _runs("_at").alias("_hits"))
+
+
 _NONE = np.uint64(2**64 - 1)
 _SPANS_TYPE = "array<struct<from: long, to: long>>"
 _SPANS = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
 _PASSAGE_TYPE = "_id long, _anchor long, _content long, _start long, _windows long, _units binary"
 _PASSAGE_SCHEMA = pa.schema([("_id", pa.int64()), ("_anchor", pa.int64()), ("_content", pa.int64()), ("_start", pa.int64()),
                              ("_windows", pa.int64()), ("_units", pa.binary())])
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("from", T.LongType()), T.StructField("to", T.LongType())])))
+def _runs(numbers: pa.Array) -> pa.Array:
+    """Spans of the successive numbers in each array; none for null."""
+    spans = []
+    for some in numbers:
+        n = np.sort(some.values.to_numpy()) if some.is_valid else np.empty(0, np.int64)
+        new = np.flatnonzero(np.diff(n, prepend=-2) > 1)
+        spans.append([{"from": a, "to": b + 1} for a, b in zip(n[new].tolist(), n[np.append(new[1:], len(n)) - 1].tolist(), strict=True)]
+                     if len(n) else [])
+    return pa.array(spans, _SPANS)

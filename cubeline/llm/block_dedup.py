@@ -69,7 +69,8 @@ def search_blocks(shard: Passages, window: int = WINDOW_WORDS) -> np.ndarray:
 def repeated_word_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(_id, _spans of word numbers) of the documents that repeat windows of earlier ones."""
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
-    return repeated_spans(texts, _words, window, min(GRAM_WORDS, window), False, np.uint64, lambda s: search_blocks(s, window))
+    return repeated_spans(texts, _words, window, min(GRAM_WORDS, window), False, np.uint64, running_hash,
+                          lambda s: search_blocks(s, window))
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:

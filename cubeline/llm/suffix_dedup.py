@@ -147,7 +147,8 @@ def search_suffixes(shard: Passages, window: int = WINDOW_BYTES) -> np.ndarray:
 def repeated_byte_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """(_id, _spans of byte positions) of the documents with windows that start earlier too."""
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
-    return repeated_spans(texts, _bytes, window, min(GRAM_BYTES, window), True, np.uint8, lambda s: search_suffixes(s, window))
+    return repeated_spans(texts, _bytes, window, min(GRAM_BYTES, window), True, np.uint8, byte_hashes,
+                          lambda s: search_suffixes(s, window))
 
 
 _KEPT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from cubeline.llm import block_dedup, embedding_dedup, jaccard_join, suffix_dedup
+from cubeline.llm import anchors, block_dedup, embedding_dedup, jaccard_join, suffix_dedup
 from cubeline.llm.components import component_roots
 from cubeline.llm.text_arrays import byte_hashes
 from tests.llm.rows import WORDS, documents, texts
@@ -66,6 +66,40 @@ def test_repeated_passages_against_every_window(spark):
     assert block_dedup.drop_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_of_a_common_phrase_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "SHARD_BYTES", 4096)
+    search = suffix_dedup.search_suffixes
+
+    def bounded(shard, window):
+        if len(shard.units) > 8 * 4096:
+            raise ValueError(f"{len(shard.units)} bytes in one shard")
+        return search(shard, window)
+
+    monkeypatch.setattr(suffix_dedup, "search_suffixes", bounded)
+    rng = np.random.default_rng(7)
+    prose = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    phrase = prose(104)
+    values = [prose(150) + phrase + prose(150) for _ in range(400)]
+    values += [values[3][100:300], values[9][:200] + values[9][:200]]
+    seen, want = set(), {}
+    for k, text in enumerate(values):
+        last, gone = -1, 0
+        for at in range(len(text)):
+            if at + 100 <= len(text):
+                if text[at : at + 100] in seen:
+                    last = at + 99
+                seen.add(text[at : at + 100])
+            gone += at <= last
+        want[k] = gone
+    assert {r.doc_id: r.n_removed for r in suffix_dedup.drop_repeated_bytes(documents(spark, values)).collect()} == want
+
+
+def test_common_passages_against_every_window(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "SHARD_BYTES", 1)
+    test_repeated_bytes_against_every_window(spark)
+    test_repeated_passages_against_every_window(spark)
+
+
 def test_jaccard_components_against_all_pairs(spark):
     sets = {}
     for k, text in enumerate(texts()):
