@@ -1,6 +1,6 @@
 """License scans: how much of each license notice a document repeats.
 
-A notice's rarest words mark where a copy of it may stand. There the words of
+Some words of a notice, one more than a copy may lack, mark where one may stand. There the words of
 text and template are aligned by patience: words unique to both are anchors, the
 longest increasing subsequence of them is kept, and the gaps between are aligned
 the same way. Coverage is the share of the template's words that are aligned.
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COVERED_FROM = 0.8
-MARKERS = 3
 
 #: Notices as they stand in texts and in file headers.
 LICENSES = {
@@ -79,18 +78,23 @@ def patience(text: list[str], template: list[str]) -> int:
 
 
 class Scanner:
-    """Finds the notices of ``licenses`` in texts."""
+    """Finds the notices of ``licenses`` in texts that hold at least the share ``covered_from`` of their words."""
 
-    def __init__(self, licenses: dict[str, str]):
+    def __init__(self, licenses: dict[str, str], covered_from: float = COVERED_FROM):
+        self.covered_from = covered_from
         self.templates = {name: _words(text.lower()) for name, text in licenses.items()}
         used = Counter(w for words in self.templates.values() for w in set(words))
         self.markers: dict[str, list[tuple[str, int]]] = {}  # word -> its templates and its place there
         for name, words in self.templates.items():
-            single = [w for w, n in Counter(words).items() if n == 1 and len(w) > 1]
-            for w in sorted(single, key=lambda w: (-len(w), used[w], w))[:MARKERS]:
-                self.markers.setdefault(w, []).append((name, words.index(w)))
-
-    def scan(self, text: str, covered_from: float = COVERED_FROM) -> list[tuple[str, float, int]]:
+            times, n, places = Counter(words), len(words), 0
+            lacking = sum((n - k) / n >= covered_from for k in range(1, n + 1))
+            for w in sorted(times, key=lambda w: (times[w] > 1, -len(w), used[w], w)):
+                if places > lacking:
+                    break
+                self.markers.setdefault(w, []).extend((name, k) for k, x in enumerate(words) if x == w)
+                places += times[w]
+
+    def scan(self, text: str) -> list[tuple[str, float, int]]:
         """(license, coverage, first word) of the best copy of each notice covered enough; longer notices first among equals."""
         text = text.lower()
         if not any(w in text for w in self.markers):
@@ -101,8 +105,11 @@ class Scanner:
                 template = self.templates[name]
                 start = max(0, at - place - place // 4)
                 near = words[start : at + (len(template) - place) * 5 // 4 + 1]
+                there = set(near)
+                if sum(w in there for w in template) / len(template) < self.covered_from:
+                    continue
                 coverage = patience(near, template) / len(template)
-                if coverage >= covered_from and coverage > best.get(name, (0.0, 0))[0]:
+                if coverage >= self.covered_from and coverage > best.get(name, (0.0, 0))[0]:
                     best[name] = (coverage, start)
         return sorted(((n, c, s) for n, (c, s) in best.items()), key=lambda x: (-x[1], -len(self.templates[x[0]]), x[0]))
 
@@ -114,9 +121,9 @@ def license_coverage(docs: DataFrame, licenses: dict[str, str] | None = None, co
 
     @F.arrow_udf(FOUND_TYPE)
     def found(texts: pa.Array) -> pa.Array:
-        scanner = Scanner(templates)
+        scanner = Scanner(templates, covered_from)
         rows = [[dict(zip(("license", "coverage", "first_word"), x, strict=True)) for x in
-                 scanner.scan(text.as_py() or "", covered_from)] for text in texts]
+                 scanner.scan(text.as_py() or "")] for text in texts]
         return pa.array(rows, pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64())])))
 
     return docs.withColumn(into, found("text"))

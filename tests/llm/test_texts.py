@@ -105,6 +105,15 @@ def test_every_notice_is_found_alone_and_behind_a_holder():
     assert scanner.scan("all the rights of a reader") == []
 
 
+def test_notices_are_found_without_their_longest_words():
+    scanner = license_scan.Scanner(license_scan.LICENSES)
+    for name, notice in license_scan.LICENSES.items():
+        words = notice.lower().replace(",", "").replace(":", "").replace(".", " ").split()
+        for word in sorted({w for w in words if words.count(w) == 1}, key=len, reverse=True)[: len(words) // 5]:
+            words[words.index(word)] = "changed"
+        assert name in [found for found, _, _ in scanner.scan(" ".join(words))]
+
+
 def test_budgets_move_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "en", "x", 10), ("a", "en", "y", 1000), ("a", "de", "z", 1000), ("b", "en", "w", 1000)],
                                    "_domain string, _language string, _source string, _tokens long")
