@@ -220,12 +220,15 @@ def _by_shard(members: DataFrame, more: DataFrame, tasks: int) -> GroupedData:
 
 
 def _members() -> Column:
-    return F.sum(F.xxhash64("_id") % (1 << 40)).alias("_who")
+    return F.bit_xor(F.xxhash64("_id")).alias("_who")
 
 
 def _one_of_each(shards: DataFrame) -> DataFrame:
-    """One ``_key`` for every set of members: documents that share many keys share them all alike."""
-    return shards.groupBy("_n", "_who").agg(F.min("_key").alias("_key")).select("_key", "_n")
+    """One ``_key`` for every set of members: documents that share many keys share them all alike.
+
+    Sets are told apart by their size, all 64 bits of the members' hashes and the lowest and highest member or root (``_a``, ``_b``).
+    """
+    return shards.groupBy("_n", "_who", "_a", "_b").agg(F.min("_key").alias("_key")).select("_key", "_n")
 
 
 def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -243,7 +246,8 @@ def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFram
     tasks = max(1, members.count() // TASK_ROWS)
     _by_shard(members, counts, tasks).applyInArrow(_survivors, "_key long, _id long, _parts int").distinct().write.parquet(near_at)
     near = spark.read.parquet(near_at)
-    near = near.join(_one_of_each(near.groupBy("_key").agg(F.count("*").alias("_n"), _members())), "_key")
+    near = near.join(_one_of_each(near.groupBy("_key").agg(
+        F.count("*").alias("_n"), _members(), F.min("_id").alias("_a"), F.max("_id").alias("_b"))), "_key")
     wanted = broadcast_if_small(near.select("_id").distinct())
     sets = docs.join(wanted, "_id", "left_semi").mapInArrow(_pack_sets, "_id long, _set binary")
     _by_shard(near, sets, tasks).applyInArrow(_link_shards, "node long, root long").write.parquet(links_at)

@@ -136,6 +136,15 @@ def test_short_similar_documents_meet_in_one_turn(spark):
     assert [r for r in rows if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_shards_of_different_documents_are_told_apart(spark):
+    # the lower 40 bits of these ids' hashes have the same sum in both pairs
+    one, two = ([f"{w}{chr(97 + k)}" for k in range(14)] for w in ("one", "two"))
+    rows = [(2003, one), (4374, one[:-1]), (1716, two), (2592, two[:-1])]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in rows], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {2003: 2003, 4374: 2003, 1716: 1716, 2592: 1716}
+
+
 def test_embedding_links_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 16))
