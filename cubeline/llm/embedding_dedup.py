@@ -25,7 +25,7 @@ from cubeline.llm.components import component_roots, smallest_linked
 from cubeline.sources.storage import job_folder
 
 SIMILAR_FROM = 0.95
-REACH = 0.07
+REACH = 0.16
 CROWD = 2048
 GROUP_FILTERS = 512
 

@@ -164,6 +164,20 @@ def test_embedding_links_against_all_pairs(spark):
     assert embedding_dedup.near_duplicate_vectors(rows.limit(0)).count() == 0
 
 
+def test_borderline_vectors_meet_in_a_filter():
+    rng = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one, other = unit(rng.standard_normal((3000, 64))), rng.standard_normal((3000, 64))
+    other = unit(other - (other * one).sum(1, keepdims=True) * one)
+    near = 0.9501 * one + np.sqrt(1 - 0.9501**2) * other
+    code, met = embedding_dedup.ProductCode(64, 64), np.zeros(3000, bool)
+    for asked, held in ((one, near), (near, one)):
+        home = code.decode(held, 0.0)[2]
+        v, filters, _, _ = code.decode(asked, embedding_dedup.REACH)
+        met[v[filters == home[v]]] = True
+    assert met.all()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (129, 200)]
     rows = spark.createDataFrame(links, "node long, root long").repartition(5)
