@@ -85,14 +85,14 @@ class TextArrays:
     """Whole texts with the positions and hashes of their words.
 
     ``starts`` and ``ends`` are byte positions; the words of text t have the
-    numbers ``first[t]`` to ``first[t + 1]``.
+    numbers ``first[t]`` to ``first[t + 1]``. ``word_bytes`` says which bytes belong to words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, word_bytes: np.ndarray = IS_WORD):
         if lower:
             data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
         self.data, self.offsets, self.n = data, offsets, len(offsets) - 1
-        self.inside = IS_WORD[data]
+        self.inside = word_bytes[data]
         edges = offsets[:-1][offsets[:-1] < offsets[1:]]
         before = np.empty(len(data), bool)
         before[1:] = self.inside[:-1]
