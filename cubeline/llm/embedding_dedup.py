@@ -1,14 +1,19 @@
 """Embedding near-duplicates by spherical-cap filters.
 
 Filter directions are all combinations of one codeword per block of coordinates
-(random product codes), so a vector's best filter and all filters it exceeds a
-threshold for are decoded block by block, without trying every direction. Each
-vector is stored under its best filter and looks up all filters near its own
-maximum; vectors that meet in a filter are compared exactly, in double precision.
+(random product codes), so all filters that a vector comes close enough to are decoded
+block by block, without trying every direction. Every vector is listed under all
+filters within a reach of its best one. Two similar vectors both come close to the
+filter nearest to their midpoint, and there, and only there, the pair is counted.
+
+Lists hold short forms of the vectors first. Whoever has no possible partner in a
+filter leaves its list; only for the others whole vectors are fetched and compared, in
+double precision. A long list is dealt into parts, and every two parts meet in a task.
 
 Equal vectors are compared once and counted by their number. Vectors that are
 null, zero, or hold null or non-finite components link with nothing, and only
-vectors of the same length link.
+vectors of the same length link. Rows that share an id are
+counted one by one.
 """
 
 from __future__ import annotations
@@ -18,16 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cubeline.llm.components import component_roots, smallest_linked
+from cubeline.llm.frequent_keys import join_by_key
 from cubeline.sources.storage import job_folder
 
 SIMILAR_FROM = 0.95
-REACH = 0.16
-CROWD = 2048
-GROUP_FILTERS = 512
+REACH = 0.08
+CROWD = 1024
+TASK_ROWS = 100_000
+SHORT_ERROR = 0.002  # of the cosine of two unit vectors kept in 16-bit numbers
 
 
 class ProductCode:
@@ -44,17 +51,22 @@ class ProductCode:
             self.blocks.append(code @ turn[low:high])
         self.words = words
 
-    def direction(self, filters: np.ndarray) -> np.ndarray:
-        return self.blocks[0][filters // self.words] + self.blocks[1][filters % self.words]
-
-    def decode(self, unit: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(vector, filter) of every filter within ``reach`` of the vector's best; the best filters; their scores."""
+    def decode(self, unit: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, filter) of every filter within ``reach`` of the vector's best."""
         first, second = (unit @ block.T for block in self.blocks)
-        best = first.max(1) + second.max(1)
-        home = first.argmax(1) * self.words + second.argmax(1)
-        v, a = np.nonzero(first + second.max(1)[:, None] >= (best - reach)[:, None])
-        pair, b = np.nonzero(first[v, a][:, None] + second[v] >= (best[v] - reach)[:, None])
-        return v[pair], a[pair] * self.words + b, home, best
+        enough = first.max(1) + second.max(1) - reach
+        v, a = np.nonzero(first + second.max(1)[:, None] >= enough[:, None])
+        pair, b = np.nonzero(first[v, a][:, None] + second[v] >= enough[v][:, None])
+        return v[pair], a[pair] * self.words + b
+
+    def between(self, unit: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The filter nearest to the midpoint of each pair of vectors."""
+        found = np.empty(len(a), np.int64)
+        scores = [unit @ block.T for block in self.blocks]
+        for low in range(0, len(a), 4096):
+            first, second = ((x[a[low : low + 4096]] + x[b[low : low + 4096]]).argmax(1) for x in scores)
+            found[low : low + 4096] = first * self.words + second
+        return found
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -86,24 +98,45 @@ def _stack(packed: pa.Array, length: int) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), np.float64).reshape(-1, length)
 
 
+def _lists(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of every filter in a group of filters, and which pairs of them meet here."""
+    table = table.combine_chunks().sort_by([("_filter", "ascending"), ("_rep", "ascending")])
+    filters, part = table["_filter"].to_numpy(), table["_part"].to_numpy()
+    edges = np.flatnonzero(np.diff(filters, prepend=-1, append=-1))
+    crossing = table["_a"][0] != table["_b"][0]
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        if high - low > 1:
+            own = part[low:high]
+            yield table.slice(low, high - low), own[:, None] != own if crossing else ~np.eye(high - low, dtype=bool)
+
+
+def _by_filter(listed: DataFrame) -> GroupedData:
+    """Lists grouped so that every two rows of a filter meet once; short lists share a task."""
+    crowd = F.when(F.col("_parts") > 1, F.col("_filter"))
+    dealt = listed.withColumn("_part", F.pmod(F.xxhash64("_rep"), "_parts").cast("int")).withColumn(
+        "_met", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    dealt = dealt.withColumn("_a", F.least("_part", "_met")).withColumn("_b", F.greatest("_part", "_met"))
+    return dealt.groupBy(crowd.isNull().alias("_c"), F.coalesce(crowd, "_task").alias("_g"), "_a", "_b")
+
+
 def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding",
                            similar_from: float = SIMILAR_FROM, reach: float = REACH) -> DataFrame:
     """One row per input row: ``id_column``, n_links, component_id and whether the row is its component's smallest id.
 
-    ``reach`` is how far below its best score a vector looks up filters; more finds more borderline pairs.
+    ``reach`` is how far below its best score a vector is listed under filters; more finds more borderline pairs.
     """
     spark = rows.sparkSession
     base = rows.select(F.col(id_column).cast("long").alias("_id"), F.col(vector).alias("_x"))
-    packed_at, distinct_at, listed_at, found_at = (job_folder(spark, "vectors") for _ in range(4))
+    packed_at, distinct_at, listed_at, near_at, found_at, known_at = (job_folder(spark, "vectors") for _ in range(6))
     usable_vectors(base).write.parquet(packed_at)
     packed = spark.read.parquet(packed_at)
     (packed.groupBy("_key").agg(F.min("_id").alias("_rep"), F.count("*").alias("_copies"), F.first("_vector").alias("_vector"))
      .write.parquet(distinct_at))
     distinct = spark.read.parquet(distinct_at)
-    # as many filters as vectors, so that the filters stay small as the table grows
+    # as many filters as vectors, so that the lists stay short as the table grows
     words = int(np.clip(2 ** np.ceil(np.log2(max(2, distinct.count())) / 2), 16, 4096))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, ProductCode] = {}
         for whole in batches:
             for start in range(0, len(whole), 1024):
@@ -112,64 +145,53 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector: s
                 for length in np.unique(lengths):
                     code = codes.setdefault(int(length), ProductCode(int(length), words))
                     own = batch.take(pa.array(np.flatnonzero(lengths == length)))
-                    v, filters, home, best = code.decode(_units(_stack(own["_vector"], int(length))), reach)
-                    yield pa.RecordBatch.from_pydict({
-                        "_filter": filters + (int(length) << 32), "_stored": filters == home[v], "_home": home[v],
-                        "_best": best[v], "_rep": own["_rep"].take(pa.array(v)), "_copies": own["_copies"].take(pa.array(v)),
-                        "_vector": own["_vector"].take(pa.array(v))})
-
-    row = "_filter long, _stored boolean, _home long, _best double, _rep long, _copies long, _vector binary"
-    distinct.mapInArrow(listed, row).write.parquet(listed_at)
-    looks = spark.read.parquet(listed_at)
-    # a filter with a crowd is split into blocks: each part of the stored vectors meets each part of the lookups
-    sizes = (looks.groupBy("_filter").agg(F.count_if("_stored").alias("_held"), F.count("*").alias("_asked"))
-             .where("_held > 0 AND _asked > 1")
-             .select("_filter", *(F.ceil(F.col(n) / CROWD).cast("int").alias(p) for n, p in (("_held", "_hp"), ("_asked", "_ap")))))
-    dealt = looks.join(sizes, "_filter")
-    parts = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    own = lambda n: F.pmod(F.xxhash64("_rep"), F.col(n)).cast("int")
-    asks = dealt.withColumn("_a", own("_ap")).withColumn("_h", F.explode(parts("_hp"))).withColumn("_stored", F.lit(False))
-    holds = dealt.where("_stored").withColumn("_h", own("_hp")).withColumn("_a", F.explode(parts("_ap"))).select(asks.columns)
-    group = F.when(F.col("_hp") + F.col("_ap") > 2, F.col("_filter")).otherwise(-1 - F.floor(F.col("_filter") / GROUP_FILTERS))
+                    unit = _units(_stack(own["_vector"], int(length)))
+                    v, filters = code.decode(unit, reach)
+                    short = pa.array([x.tobytes() for x in unit.astype(np.float16)], pa.binary())
+                    yield pa.RecordBatch.from_pydict({"_filter": filters + (int(length) << 32), "_rep": own["_rep"].take(pa.array(v)),
+                                                      "_short": short.take(pa.array(v))})
+
+    def with_partners(table: pa.Table) -> pa.Table:
+        kept = [table.schema.empty_table()]
+        for some, meet in _lists(table):
+            short = np.frombuffer(b"".join(some["_short"].to_pylist()), np.float16).reshape(len(some), -1).astype(np.float32)
+            kept.append(some.filter(pa.array(((short @ short.T >= similar_from - SHORT_ERROR) & meet).any(1))))
+        return pa.concat_tables(kept).select(["_filter", "_rep"])
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("_filter")
-        filters, stored = table["_filter"].to_numpy(), table["_stored"].to_numpy()
-        ids, copies, home, best = (table[n].to_numpy() for n in ("_rep", "_copies", "_home", "_best"))
-        length = int(filters[0]) >> 32
-        units, code = _units(_stack(table["_vector"], length)), ProductCode(length, words)
         links, counted = [], []
-        edges = np.flatnonzero(np.diff(filters, prepend=-1, append=-1))
-        for low, high in zip(edges[:-1], edges[1:], strict=True):
-            held, asked = low + np.flatnonzero(stored[low:high]), low + np.flatnonzero(~stored[low:high])
-            a, h = np.nonzero(units[asked] @ units[held].T >= similar_from)
-            a, h = asked[a], held[h]
-            real = ids[a] != ids[h]
-            a, h = a[real], h[real]
-            if len(a):
-                # the stored vector counts the pair here only if it won't find it itself, in the other one's best filter
-                unseen = np.einsum("ij,ij->i", units[h], code.direction(home[a])) < best[h] - reach
-                links.append((ids[a], ids[h]))
-                counted += [(ids[a], copies[h]), (ids[h][unseen], copies[a][unseen])]
+        for some, meet in _lists(table):
+            number, length = int(some["_filter"][0].as_py()) & 0xFFFFFFFF, len(some["_vector"][0].as_py()) // 8
+            unit, ids, copies = _units(_stack(some["_vector"], length)), some["_rep"].to_numpy(), some["_copies"].to_numpy()
+            a, b = np.nonzero(np.triu((unit @ unit.T >= similar_from) & meet))
+            here = ProductCode(length, words).between(unit, a, b) == number
+            a, b = a[here], b[here]
+            links.append((ids[a], ids[b]))
+            counted += [(ids[a], copies[b]), (ids[b], copies[a])]
         if not links:
-            return pa.table({"node": pa.array([], pa.int64()), "root": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+            return pa.table({name: pa.array([], pa.int64()) for name in ("node", "root", "n")})
         node, root = smallest_linked(*(np.concatenate(x) for x in zip(*links, strict=True)))
         who, n = (np.concatenate(x) for x in zip(*counted, strict=True))
         who, at = np.unique(who, return_inverse=True)
         sums = np.bincount(at, weights=n, minlength=len(who)).astype(np.int64)
-        none = pa.nulls(len(who), pa.int64())
         return pa.concat_tables([pa.table({"node": node, "root": root, "n": pa.nulls(len(node), pa.int64())}),
-                                 pa.table({"node": who, "root": none, "n": sums})])
-
-    (asks.unionAll(holds).groupBy(group.alias("_g"), "_h", "_a").applyInArrow(compare, "node long, root long, n long")
-     .write.parquet(found_at))
+                                 pa.table({"node": who, "root": pa.nulls(len(who), pa.int64()), "n": sums})])
+
+    distinct.mapInArrow(list_filters, "_filter long, _rep long, _short binary").write.parquet(listed_at)
+    listed = spark.read.parquet(listed_at)
+    tasks = max(1, listed.count() // TASK_ROWS)
+    sized = lambda some: some.join(some.groupBy("_filter").agg(F.count("*").alias("_n")).where("_n > 1").select(
+        "_filter", F.ceil(F.col("_n") / CROWD).cast("int").alias("_parts"), F.pmod(F.xxhash64("_filter"), F.lit(tasks)).alias("_task")), "_filter")
+    _by_filter(sized(listed)).applyInArrow(with_partners, "_filter long, _rep long").distinct().write.parquet(near_at)
+    near = sized(spark.read.parquet(near_at)).join(distinct.drop("_key"), "_rep")
+    _by_filter(near).applyInArrow(compare, "node long, root long, n long").write.parquet(found_at)
     found = spark.read.parquet(found_at)
     roots = component_roots(found.where("root IS NOT NULL").select("node", "root"))
     counts = found.where("n IS NOT NULL").groupBy(F.col("node").alias("_rep")).agg(F.sum("n").alias("_n"))
-    known = (distinct.select("_key", "_rep", "_copies").join(counts, "_rep", "left")
-             .join(roots.select(F.col("node").alias("_rep"), "root"), "_rep", "left")
-             .select("_key", (F.coalesce("_n", F.lit(0)) + F.col("_copies") - 1).alias("_n"), F.coalesce("root", "_rep").alias("_root")))
-    linked = packed.select("_id", "_key").join(known, "_key").select("_id", "_n", "_root")
+    (distinct.select("_key", "_rep", "_copies").join(counts, "_rep", "left").join(roots.select(F.col("node").alias("_rep"), "root"), "_rep", "left")
+     .select("_key", "_copies", (F.coalesce("_n", F.lit(0)) + F.col("_copies") - 1).alias("_n"), F.coalesce("root", "_rep").alias("_root"))
+     .write.parquet(known_at))
+    linked = join_by_key(packed.select("_id", "_key"), spark.read.parquet(known_at), ["_key"], "_copies").select("_id", "_n", "_root")
     component = F.coalesce("_root", "_id")
     return base.select("_id").join(linked, "_id", "left").select(
         F.col("_id").alias(id_column), F.coalesce("_n", F.lit(0)).alias("n_links"), component.alias("component_id"),

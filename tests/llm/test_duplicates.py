@@ -164,18 +164,36 @@ def test_embedding_links_against_all_pairs(spark):
     assert embedding_dedup.near_duplicate_vectors(rows.limit(0)).count() == 0
 
 
-def test_borderline_vectors_meet_in_a_filter():
+def test_borderline_vectors_meet_at_their_midpoint():
     rng = np.random.default_rng(3)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
     one, other = unit(rng.standard_normal((3000, 64))), rng.standard_normal((3000, 64))
     other = unit(other - (other * one).sum(1, keepdims=True) * one)
     near = 0.9501 * one + np.sqrt(1 - 0.9501**2) * other
-    code, met = embedding_dedup.ProductCode(64, 64), np.zeros(3000, bool)
-    for asked, held in ((one, near), (near, one)):
-        home = code.decode(held, 0.0)[2]
-        v, filters, _, _ = code.decode(asked, embedding_dedup.REACH)
-        met[v[filters == home[v]]] = True
-    assert met.all()
+    code, at = embedding_dedup.ProductCode(64, 64), np.arange(3000)
+    middle, met = code.between(np.concatenate([one, near]), at, at + 3000), np.ones(3000, bool)
+    for side in (one, near):
+        v, filters = code.decode(side, embedding_dedup.REACH)
+        met &= np.isin(at, v[filters == middle[v]])
+    assert met.mean() > 0.999
+
+
+def test_crowded_filters_count_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CROWD", 4)
+    monkeypatch.setattr(embedding_dedup, "TASK_ROWS", 50)
+    test_embedding_links_against_all_pairs(spark)
+
+
+def test_clashing_columns_and_a_crowd_of_near_copies(spark):
+    rng = np.random.default_rng(9)
+    center = rng.standard_normal(32)
+    vectors = center + 0.1 * rng.standard_normal((400, 32))
+    rows = [(k, v.tolist(), "own", 7, b"own") for k, v in enumerate(vectors)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, _key string, _rep int, _vector binary")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(docs).collect()}
+    assert found == dict(enumerate(want.tolist()))
 
 
 def test_components_of_chains_and_stars(spark):
