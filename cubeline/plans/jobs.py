@@ -515,6 +515,17 @@ def imputed_cells(spark: SparkSession, root: str) -> DataFrame:
     return impute_suppressed(cells, history)
 
 
+def employment_series(spark: SparkSession, root: str) -> DataFrame:
+    """One series per region and occupation across all releases, older ones rescaled where a newer one takes over."""
+    from cubeline.operators.linked import linked_series
+
+    key = ["region_code", "code4", "age", "year", "source_table", "priority"]
+    folder = job_folder(spark, "figures")
+    (_level4_cells(_history(CubeBuild(spark, root)), F.col("value_num")).groupBy(*key).agg(F.sum("value_num").alias("published"))
+     .write.parquet(folder))
+    return linked_series(spark.read.parquet(folder))
+
+
 def employment_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Employment of the year after the newest one, per region, code and age band, from a linear trend.
 
