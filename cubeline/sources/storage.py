@@ -59,6 +59,12 @@ def files_state(spark: SparkSession, paths: list[str]) -> str:
     return "{}-{}".format(*files.agg(F.count("*"), F.abs(F.coalesce(F.sum(one), F.lit(0)))).first())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files in a folder."""
+    fs, hpath = _fs(spark, folder)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this process has written itself."""
     fs, hpath = _fs(spark, folder)
