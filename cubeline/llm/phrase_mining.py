@@ -7,9 +7,10 @@ chunks, any phrase of up to :data:`LONGEST` words lies whole in the one chunk wh
 words it starts with, and phrases are counted once in each different chunk, weighted with
 the chunk's frequency.
 
-A phrase can only be frequent if its words and its pairs of words are. Frequent ones are
-marked in a table of bits of fixed size, which every task gets. It may let a rare phrase
-through but never holds a frequent one back, and the counts themselves are exact.
+A phrase can only be frequent if its shorter parts are. Words, pairs and triples are counted
+by hash first, one after the other, and the frequent ones are marked in tables of bits of
+fixed size, which every task gets. A table may let a rare phrase through but never holds a
+frequent one back, and the final counts are exact.
 
 Everything is counted per language (null: ``und``). Null texts are empty.
 """
@@ -30,8 +31,9 @@ from cubeline.operators.joins import broadcast_if_small
 from cubeline.sources.storage import job_folder, remove_own_folder
 
 LONGEST = 5
+MARKED = 3  # phrases of up to so many words have a table of bits
 OVERLAP = LONGEST - 1
-MEAN_CHUNK = 16
+MEAN_CHUNK = 64
 MIN_COUNT = 100
 TOP = 2000
 TOP_PARTS = 256
@@ -90,65 +92,87 @@ def _language_hashes(names: pa.Array) -> np.ndarray:
     return known[coded.indices.to_numpy()]
 
 
-def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number in the table of bits and the bit in it that stand for each hash."""
-    at = hashes >> np.uint64(64 - FILTER_BITS)
-    return (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
+class _Chunks:
+    """The chunks of a batch with the hashes of their phrases."""
 
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch):
+        t = self.words = TextArrays(data, offsets)
+        self.owner, self.at, self.running = t.text_of_word, np.arange(len(t.starts)), running_hash(t.words)
+        self.language, self.times, self.end = _language_hashes(rows["_lang"]), rows["_times"].to_numpy(), t.first[self.owner + 1]
+        self.own = self.at < (t.first[:-1] + rows["_own"].to_numpy())[self.owner]
 
-def _bit_table(frequent: DataFrame) -> np.ndarray:
-    """A table of 2**FILTER_BITS bits, in which those of the ``frequent`` phrases are set."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for data, offsets in byte_slices(batch["_phrase"]):
-                t = TextArrays(data, offsets)
-                hashes = span_hash(running_hash(t.words), t.first[:-1], t.first[1:]) ^ _language_hashes(batch["_lang"].slice(row, t.n))
-                number, bit = _bits(hashes)
-                yield pa.RecordBatch.from_pydict({"_number": number, "_bit": bit.view(np.int64)})
-                row += t.n
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        return span_hash(self.running, at, at + size) ^ self.language[self.owner[at]]
 
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    found = frequent.mapInArrow(places, "_number long, _bit long").groupBy("_number").agg(F.bit_or("_bit").alias("_bits")).toArrow()
-    table[found["_number"].to_numpy()] = found["_bits"].to_numpy().view(np.uint64)
-    return table
+    def holds(self, table: np.ndarray | None, size: int) -> np.ndarray:
+        """At which words a phrase of this size begins that the table of bits has."""
+        found = np.ones(len(self.at) + LONGEST, bool)
+        if table is not None:
+            inside = self.at[self.at + size <= self.end]
+            bit = self.hashes(inside, size) >> np.uint64(64 - FILTER_BITS)
+            found[inside] = table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)
+        return found
+
+    def counts(self, size: int, known: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, one place and frequency of each phrase of this size whose parts of ``part`` words are all ``known``."""
+        possible = self.own & (self.at + size <= self.end)
+        for step in range(size - part + 1):
+            possible &= known[step : step + len(self.at)]
+        start = self.at[possible]
+        keys, one, same = np.unique(self.hashes(start, size), return_index=True, return_inverse=True)
+        return keys, start[one], np.bincount(same, weights=self.times[self.owner[start]], minlength=len(one)).astype(np.int64)
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Chunks, pa.RecordBatch]]:
+    for batch in batches:
+        row = 0
+        for data, offsets in byte_slices(batch["_chunk"]):
+            rows = batch.slice(row, len(offsets) - 1)
+            yield _Chunks(data, offsets, rows), rows
+            row += len(rows)
 
 
-def frequent_phrases(chunks: DataFrame, sizes: tuple[int, ...], parts: np.ndarray | None, part: int, min_count: int) -> DataFrame:
-    """(_lang, _phrase, _words, _n) of the phrases of so many words that occur ``min_count`` times or more.
+def _bits_of_frequent(chunks: DataFrame, size: int, shorter: np.ndarray | None, min_count: int) -> np.ndarray:
+    """A table of 2**FILTER_BITS bits with those of the frequent phrases of ``size`` words set.
 
-    ``parts`` is a table of bits with the frequent phrases of ``part`` words; phrases holding others aren't counted.
+    ``shorter`` is the table for phrases that are one word shorter. Counts are taken by hash: a rare
+    phrase may pass for a frequent one, but not the reverse.
     """
-    shared = chunks.sparkSession.sparkContext.broadcast(parts)
+    shared = chunks.sparkSession.sparkContext.broadcast(shorter)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, _ in _each(batches):
+            part = max(1, size - 1)
+            keys, _, n = chunk.counts(size, chunk.holds(shared.value, part), part)
+            yield pa.RecordBatch.from_pydict({"_key": keys.view(np.int64), "_n": n})
+
+    frequent = chunks.mapInArrow(count, "_key long, _n long").groupBy("_key").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= min_count)
+    place = F.shiftrightunsigned("_key", 64 - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    numbers = frequent.groupBy(F.shiftrightunsigned("_key", 70 - FILTER_BITS).alias("_at")).agg(F.bit_or(bit).alias("_bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[numbers["_at"].to_numpy()] = numbers["_bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def frequent_phrases(chunks: DataFrame, min_count: int) -> DataFrame:
+    """(_lang, _phrase, _words, _n) of the phrases of up to LONGEST words that occur ``min_count`` times or more."""
+    tables: list[np.ndarray | None] = [None]
+    for size in range(1, MARKED + 1):
+        tables.append(_bits_of_frequent(chunks, size, tables[-1], min_count))
+    shared = chunks.sparkSession.sparkContext.broadcast(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            row = 0
-            for data, offsets in byte_slices(batch["_chunk"]):
-                t, rows = TextArrays(data, offsets), batch.slice(row, len(offsets) - 1)
-                row += t.n
-                raw, running, owner, at = data.tobytes(), running_hash(t.words), t.text_of_word, np.arange(len(t.starts))
-                language, times, end = _language_hashes(rows["_lang"]), rows["_times"].to_numpy(), t.first[owner + 1]
-                own = at < (t.first[:-1] + rows["_own"].to_numpy())[owner]
-                known = np.ones(len(at) + LONGEST, bool)
-                if table is not None:
-                    inside = at[at + part <= end]
-                    number, bit = _bits(span_hash(running, inside, inside + part) ^ language[owner[inside]])
-                    known[inside] = table[number] & bit != 0
-                for size in sizes:
-                    possible = own & (at + size <= end)
-                    for step in range(size - part + 1):
-                        possible &= known[step : step + len(at)]
-                    start = at[possible]
-                    keys = span_hash(running, start, start + size) ^ language[owner[start]]
-                    _, one, same = np.unique(keys, return_index=True, return_inverse=True)
-                    sums, one = np.bincount(same, weights=times[owner[start]], minlength=len(one)), start[one]
-                    bounds = zip(t.starts[one].tolist(), t.ends[one + size - 1].tolist(), strict=True)
-                    yield pa.RecordBatch.from_pydict({
-                        "_lang": rows["_lang"].take(pa.array(owner[one])),
-                        "_phrase": pa.array([raw[a:b] for a, b in bounds], pa.binary()).cast(pa.string()),
-                        "_words": pa.array(np.full(len(one), size), pa.int32()), "_n": pa.array(sums.astype(np.int64))})
+        for chunk, rows in _each(batches):
+            raw, starts, ends = chunk.words.data.tobytes(), chunk.words.starts, chunk.words.ends
+            for size in range(1, LONGEST + 1):
+                part = min(size, MARKED)
+                _, one, n = chunk.counts(size, chunk.holds(shared.value[part], part), part)
+                bounds = zip(starts[one].tolist(), ends[one + size - 1].tolist(), strict=True)
+                yield pa.RecordBatch.from_pydict({
+                    "_lang": rows["_lang"].take(pa.array(chunk.owner[one])),
+                    "_phrase": pa.array([raw[a:b] for a, b in bounds], pa.binary()).cast(pa.string()),
+                    "_words": pa.array(np.full(len(one), size), pa.int32()), "_n": n})
 
     counted = chunks.mapInArrow(count, "_lang string, _phrase string, _words int, _n long")
     return counted.groupBy("_lang", "_phrase", "_words").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= min_count)
@@ -198,22 +222,18 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     inside a longer one are left out.
     """
     spark = docs.sparkSession
-    chunks_at, totals_at, parts_at, uses_at, *counts_at = (job_folder(spark, "phrases") for _ in range(7))
+    chunks_at, totals_at, counts_at, parts_at, uses_at = (job_folder(spark, "phrases") for _ in range(5))
     corpus_chunks(docs).write.parquet(chunks_at)
-    chunks, table, counts = spark.read.parquet(chunks_at), None, []
+    chunks = spark.read.parquet(chunks_at)
     chunks.groupBy("_lang").agg(F.sum(F.col("_own") * F.col("_times")).alias("_all")).write.parquet(totals_at)
-    for folder, sizes, part in zip(counts_at, ((1,), (2,), range(3, LONGEST + 1)), (1, 1, 2), strict=True):
-        frequent_phrases(chunks, tuple(sizes), table, part, min_count).write.parquet(folder)
-        counts.append(spark.read.parquet(folder))
-        if part == 1:
-            table = _bit_table(counts[-1])
+    frequent_phrases(chunks, min_count).write.parquet(counts_at)
     remove_own_folder(spark, chunks_at)
 
-    words, pairs, longer = counts
-    phrases = pairs.unionByName(longer)
+    counts = spark.read.parquet(counts_at)
+    phrases = counts.where("_words > 1")
     _parts(phrases).write.parquet(parts_at)
     parts = spark.read.parquet(parts_at)
-    (words.unionByName(phrases).select("_lang", F.col("_phrase").alias("_part"), F.col("_n").alias("_count"))
+    (counts.select("_lang", F.col("_phrase").alias("_part"), F.col("_n").alias("_count"))
      .join(parts.groupBy("_lang", "_part").agg(F.count("*").alias("_uses")), ["_lang", "_part"]).write.parquet(uses_at))
     counted = join_by_key(parts, spark.read.parquet(uses_at), ["_lang", "_part"], "_uses").groupBy("_lang", "_phrase", "_words", "_n").agg(
         F.map_from_entries(F.collect_list(F.struct("_place", "_count"))).alias("_f"))
