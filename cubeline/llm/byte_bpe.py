@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 1_000_000
+#: Bounds of what a worker remembers, some 60 MB: workers outlive the query that started them.
+CACHE_ENTRIES = 500_000
+CACHED_CHARS = 40
 #: The same split for the faster re module. It sorts some characters into other classes, so texts with
 #: characters outside ALIKE (most European, Chinese, Korean and Japanese text) take the pattern above.
 FAST_PATTERN = r" ?[^\W\d_]+| ?\d+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
@@ -91,7 +93,9 @@ class _Known(dict):
         self.ids = ids
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = found = array("I", self.ids(piece.encode())).tobytes()
+        found = array("I", self.ids(piece.encode())).tobytes()
+        if len(piece) <= CACHED_CHARS and len(self) < CACHE_ENTRIES:
+            self[piece] = found
         return found
 
 
@@ -143,8 +147,6 @@ class ByteCodec:
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
         pieces = self.split(text) if self.unlike(text) else self.fast_split(text)
-        if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
         return b"".join(map(self.known.__getitem__, pieces))
 
     def _ids(self, piece: bytes) -> list[int]:
