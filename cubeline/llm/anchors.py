@@ -20,6 +20,7 @@ each is kept, which says the same.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cubeline.llm.frequent_keys import join_by_key, stored_lookup
 from cubeline.llm.text_arrays import byte_slices, powers, span_hash
-from cubeline.operators.joins import broadcast_if_small
-from cubeline.sources.storage import job_folder
+from cubeline.sources.storage import job_folder, remove_own_folder
 
 SHARD_BYTES = 1 << 20
 
@@ -120,8 +121,8 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
                 ends = np.searchsorted(at, first)
                 yield pa.RecordBatch.from_pydict({
                     "_id": batch["_id"].slice(row, len(first) - 1), "_n": np.diff(first),
-                    "_whole": span_hash(running, first[:-1], first[1:]).view(np.int64), "_anchors": pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(grams[at].view(np.int64)))})
+                    "_whole": pa.array([hashlib.md5(data[a:b]).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary()),
+                    "_anchors": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[at].view(np.int64)))})
                 row += len(first) - 1
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,29 +148,29 @@ def repeated_spans(texts: DataFrame, units: Units, window: int, gram: int, withi
                         ], schema=_PASSAGE_SCHEMA)
                     row += 1
 
-    anchors_at, passages_at, found_at = (job_folder(spark, "repeats") for _ in range(3))
-    texts.mapInArrow(anchors, "_id long, _n long, _whole long, _anchors array<long>").write.parquet(anchors_at)
+    anchors_at, equal_at, listed_at, again_at, passages_at, found_at = (job_folder(spark, "repeats") for _ in range(6))
+    texts.mapInArrow(anchors, "_id long, _n long, _whole binary, _anchors array<long>").write.parquet(anchors_at)
     described = spark.read.parquet(anchors_at)
     # equal texts: all but the first go whole and need no search
-    equal = described.where(F.col("_n") >= window).groupBy("_n", "_whole").agg(F.min("_id").alias("_first"), F.count("*").alias("_k"))
-    copies_at = job_folder(spark, "repeats")
-    (described.join(equal.where("_k > 1"), ["_n", "_whole"]).where("_id <> _first").select("_id", "_n").write.parquet(copies_at))
-    copies = spark.read.parquet(copies_at)
-    listed = described.join(broadcast_if_small(copies.select("_id")), "_id", "left_anti").select("_id", F.explode("_anchors").alias("_anchor"))
-    again = listed.groupBy("_anchor").agg(F.count("*").alias("_n"), F.min("_id").alias("_a"), F.max("_id").alias("_b"))
-    again = again.where("_n > 1" if within else "_a < _b").select("_anchor")
-    wanted_at = job_folder(spark, "repeats")
-    listed.join(again, "_anchor").groupBy("_id").agg(F.collect_set("_anchor").alias("_again")).write.parquet(wanted_at)
-    wanted = broadcast_if_small(spark.read.parquet(wanted_at))
+    equal = described.where(F.col("_n") >= window).groupBy("_whole").agg(F.min("_id").alias("_first"), F.count("*").alias("_k")).where("_k > 1")
+    equal.write.parquet(equal_at)
+    copies = stored_lookup(join_by_key(described.select("_id", "_n", "_whole"), spark.read.parquet(equal_at), ["_whole"], "_k")
+                           .where("_id <> _first").select("_id", "_n"), "repeats")
+    described.join(copies.select("_id"), "_id", "left_anti").select("_id", F.explode("_anchors").alias("_anchor")).write.parquet(listed_at)
+    listed = spark.read.parquet(listed_at)
+    again = listed.groupBy("_anchor").agg(F.count("*").alias("_k"), F.min("_id").alias("_a"), F.max("_id").alias("_b"))
+    again.where("_k > 1" if within else "_a < _b").select("_anchor", "_k").write.parquet(again_at)
+    met = join_by_key(listed, spark.read.parquet(again_at), ["_anchor"], "_k")
+    wanted = stored_lookup(met.groupBy("_id").agg(F.collect_set("_anchor").alias("_again")), "repeats")
     texts.join(wanted, "_id").mapInArrow(passages, _PASSAGE_TYPE).write.parquet(passages_at)
+    for folder in (anchors_at, listed_at):
+        remove_own_folder(spark, folder)
     places = spark.read.parquet(passages_at)
 
     unit = np.dtype(kind)
     key = ["_anchor", "_content"]
     length = F.sum((F.col("_windows") + window - 1) * unit.itemsize).alias("_bytes")
-    crowded_at = job_folder(spark, "repeats")
-    places.groupBy("_anchor").agg(length).where(F.col("_bytes") > SHARD_BYTES).select("_anchor").write.parquet(crowded_at)
-    crowded = broadcast_if_small(spark.read.parquet(crowded_at))
+    crowded = stored_lookup(places.groupBy("_anchor").agg(length).where(F.col("_bytes") > SHARD_BYTES).select("_anchor"), "repeats")
     distinct = lambda some: some.groupBy(*key).agg(F.min(F.struct("_id", "_start", "_units")).alias("_first")).select(*key, "_first.*")
     size = places.agg(length).first()[0] or 0
     shards = max(1, size // SHARD_BYTES)
@@ -227,7 +228,7 @@ def _first_places(windows: DataFrame, within: bool) -> DataFrame:
     """What a search finds in the passages, from the hashes of all their windows."""
     place = F.struct("_id", (F.col("_start") + F.col("_offset")).alias("_at")) if within else F.col("_id")
     firsts = windows.groupBy("_window").agg(F.min(place).alias("_low"), F.max(place).alias("_high"))
-    firsts = broadcast_if_small(firsts.where("_low < _high").select("_window", "_low"))
+    firsts = stored_lookup(firsts.where("_low < _high").select("_window", "_low"), "repeats")
     passage = ["_anchor", "_content", "_id", "_start"]
     hits = windows.join(firsts, "_window").where(place > F.col("_low")).groupBy(*passage).agg(F.collect_list("_offset").alias("_at"))
     passages = windows.where("_offset = 0").select(passage)

@@ -1,11 +1,11 @@
 """Substring dedup: words covered by a window of words that an earlier document holds too.
 
-Repeated passages are found by fixed-block anchors. Reference passages are cut
-into non-overlapping blocks of half a window, which are indexed with the first
-document that holds them; every rolling window of block length probes the index.
-Any repeated window holds a whole block of the earlier passage, so each hit is
-extended to the windows around it, those are compared whole, and overlapping ones
-join to maximal exact repeats.
+Repeated passages are found by fixed-block anchors. Passages are cut into
+non-overlapping blocks of half a window, which are indexed with their places; every
+rolling window of block length probes the index. From each block of an earlier
+document that it meets, the match is extended word by word to both sides, up to the
+maximal exact repeat. Any repeated window holds a whole block of the earlier
+passage, so a repeat as long as a window is never missed.
 
 A document with fewer words than a window loses nothing. Null texts have no words.
 """
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeline.llm.anchors import Passages, covered, repeated_spans
-from cubeline.llm.text_arrays import TextArrays, byte_slices, running_hash, span_hash
-from cubeline.operators.joins import broadcast_if_small
+from cubeline.llm.frequent_keys import stored_lookup
+from cubeline.llm.text_arrays import TextArrays, byte_slices, running_hash, shared_length, span_hash
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 10
+PROBES = 1 << 18  # places compared at once
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,37 +34,32 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return t.words, running_hash(t.words), t.first
 
 
-def earliest(keys: np.ndarray, at: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each of the ``keys``, the lowest ``order`` among the equal keys at the positions ``at``; else the largest number."""
-    known, place = np.unique(keys[at], return_inverse=True)
-    low = np.full(len(known) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(low, place, order[at])
-    found = np.searchsorted(known, keys)
-    found[known[np.minimum(found, len(known) - 1)] != keys] = len(known)
-    return low[found]
-
-
 def search_blocks(shard: Passages, window: int = WINDOW_WORDS) -> np.ndarray:
-    """Starts of the windows that a passage of a document with a smaller id holds too."""
+    """Starts of the windows that lie in a repeat of a passage from a document with a smaller id."""
     block = window // 2
-    text_id, running = shard.per_unit(shard.text_id), running_hash(shard.units)
+    running, text_id = running_hash(shard.units), shard.per_unit(shard.text_id)
+    begin, end = shard.per_unit(shard.begin[:-1]), shard.per_unit(shard.begin[1:])
     rolling = shard.windows(block)
-    blocks = np.zeros(len(shard.units), np.uint64)
-    blocks[rolling] = span_hash(running, rolling, rolling + block)
-    within = np.arange(len(shard.units)) - shard.per_unit(shard.begin[:-1])
-    index = rolling[within[rolling] % block == 0]
-    if not len(index):
-        return index
-    # probe: which rolling windows of block length are a block of an earlier document
-    first = earliest(blocks[rolling], np.flatnonzero(within[rolling] % block == 0), text_id[rolling])
-    hits = np.zeros(len(shard.units) + 1, np.int64)
-    hits[rolling + 1] = first < text_id[rolling]
-    hits = np.cumsum(hits)
-    # extend: the windows around a hit, compared whole with the windows around the indexed blocks
-    at = shard.windows(window)
-    whole = span_hash(running, at, at + window)
-    near = hits[at + window - block + 1] > hits[at]
-    return at[near & (earliest(whole, np.arange(len(at)), text_id[at]) < text_id[at])]
+    hashes = span_hash(running, rolling, rolling + block)
+    is_block = (rolling - begin[rolling]) % block == 0
+    by_hash = np.argsort(hashes[is_block], kind="stable")
+    places, index = rolling[is_block][by_hash], hashes[is_block][by_hash]
+    first = np.searchsorted(index, hashes)
+    found = np.searchsorted(index, hashes, side="right") - first
+    steps = np.zeros(len(shard.units) + 1, np.int64)
+    parts = np.searchsorted(np.cumsum(found), np.arange(PROBES, found.sum() + PROBES, PROBES))
+    for low, high in zip((0, *parts), (*parts, len(rolling)), strict=False):
+        n = found[low:high]
+        probe = np.repeat(rolling[low:high], n)
+        met = places[np.repeat(first[low:high] - np.cumsum(n) + n, n) + np.arange(len(probe))]
+        earlier = text_id[met] < text_id[probe]
+        probe, met = probe[earlier], met[earlier]
+        before = shared_length(running, probe, met, np.minimum(probe - begin[probe], met - begin[met]), window, back=True)
+        after = shared_length(running, probe, met, np.minimum(end[probe] - probe, end[met] - met), window)
+        whole = before + after >= window
+        np.add.at(steps, (probe - before)[whole], 1)
+        np.add.at(steps, (probe + after - window + 1)[whole], -1)
+    return np.flatnonzero(np.cumsum(steps) > 0)
 
 
 def repeated_word_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -74,7 +70,7 @@ def repeated_word_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = broadcast_if_small(repeated_word_spans(docs))
+    spans = stored_lookup(repeated_word_spans(docs), "repeats")
     return docs.join(spans.withColumnRenamed("_id", "_span_id"), F.col("doc_id") == F.col("_span_id"), "left")
 
 

@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cubeline.llm.components import component_roots
+from cubeline.llm.frequent_keys import stored_lookup
 from cubeline.llm.text_arrays import TextArrays, byte_slices, mix, running_hash, span_hash, window_hashes
-from cubeline.operators.joins import broadcast_if_small
 from cubeline.sources.storage import job_folder
 
 SHINGLE_WORDS = 5
@@ -248,7 +248,7 @@ def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFram
     near = spark.read.parquet(near_at)
     near = near.join(_one_of_each(near.groupBy("_key").agg(
         F.count("*").alias("_n"), _members(), F.min("_id").alias("_a"), F.max("_id").alias("_b"))), "_key")
-    wanted = broadcast_if_small(near.select("_id").distinct())
+    wanted = stored_lookup(near.select("_id").distinct(), "shards")
     sets = docs.join(wanted, "_id", "left_semi").mapInArrow(_pack_sets, "_id long, _set binary")
     _by_shard(near, sets, tasks).applyInArrow(_link_shards, "node long, root long").write.parquet(links_at)
     return spark.read.parquet(links_at)
@@ -288,7 +288,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those similar to one with a smaller id."""
     repeated = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(broadcast_if_small(repeated), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored_lookup(repeated, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,7 @@ MIN_COUNT = 100
 TOP = 2000
 TOP_PARTS = 256
 FILTER_BITS = 26
+COUNTED_BYTES = 1 << 20  # phrases are merged within so much text before they are shuffled
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?\n\v\f\r")] = True
@@ -126,7 +127,7 @@ class _Chunks:
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Chunks, pa.RecordBatch]]:
     for batch in batches:
         row = 0
-        for data, offsets in byte_slices(batch["_chunk"]):
+        for data, offsets in byte_slices(batch["_chunk"], COUNTED_BYTES):
             rows = batch.slice(row, len(offsets) - 1)
             yield _Chunks(data, offsets, rows), rows
             row += len(rows)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeline.llm.anchors import Passages, covered, repeated_spans
-from cubeline.llm.text_arrays import byte_hashes, byte_slices, span_hash
-from cubeline.operators.joins import broadcast_if_small
+from cubeline.llm.frequent_keys import stored_lookup
+from cubeline.llm.text_arrays import byte_hashes, byte_slices, shared_length, span_hash
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 24
@@ -121,6 +121,13 @@ def suffix_array(text: np.ndarray, running: np.ndarray, depth: int | None = None
     return _induce(text, small, marks)
 
 
+def common_prefixes(running: np.ndarray, order: np.ndarray, longest: int) -> np.ndarray:
+    """How many bytes each suffix shares with the one before it in ``order``, by its place in the text; up to ``longest`` at least."""
+    lengths, n = np.zeros(len(running) - 1, np.int64), len(running) - 1
+    lengths[order[1:]] = shared_length(running, order[1:], order[:-1], n - np.maximum(order[1:], order[:-1]), longest)
+    return lengths
+
+
 def search_suffixes(shard: Passages, window: int = WINDOW_BYTES) -> np.ndarray:
     """Starts of the windows that also start earlier, in a text with a smaller id or before in the same one."""
     running = byte_hashes(shard.units)
@@ -130,12 +137,7 @@ def search_suffixes(shard: Passages, window: int = WINDOW_BYTES) -> np.ndarray:
     order = order[whole[order]]
     if not len(order):
         return order
-    # permuted common prefixes: whether each suffix shares a whole window with the one before it in order
-    before = np.full(len(whole), -1)
-    before[order[1:]] = order[:-1]
-    at = np.flatnonzero(before >= 0)
-    shares = np.zeros(len(whole), bool)
-    shares[at] = span_hash(running, at, at + window) == span_hash(running, before[at], before[at] + window)
+    shares = common_prefixes(running, order, window) >= window
     _, text_rank = np.unique(shard.text_id, return_inverse=True)
     inside = np.arange(len(whole)) - shard.per_unit(shard.begin[:-1] - shard.start)
     place = ((shard.per_unit(text_rank) << 40) + inside)[order]
@@ -171,7 +173,7 @@ def _keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     """doc_id with the size of the text, the removed bytes and runs of them, and the bytes kept (which may split characters)."""
-    spans = broadcast_if_small(repeated_byte_spans(docs))
+    spans = stored_lookup(repeated_byte_spans(docs), "repeats")
     joined = docs.select("doc_id", "text").join(spans.withColumnRenamed("_id", "_span_id"), F.col("doc_id") == F.col("_span_id"), "left")
     return joined.select("doc_id", _keep("text", "_spans").alias("_k")).select("doc_id", "_k.*")
 

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Work on a slice takes some hundred times its size for a moment.
+SLICE_BYTES = 1 << 18
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -64,6 +65,22 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((running[end] - running[start]) * powers(len(running))[1][start] + (end - start).astype(np.uint64))
 
 
+def shared_length(running: np.ndarray, a: np.ndarray, b: np.ndarray, room: np.ndarray, longest: int, back: bool = False) -> np.ndarray:
+    """How many values from the positions a and b on (or before them, with ``back``) are equal in pairs.
+
+    ``room`` is how far each pair may reach. Lengths are found from the largest power of two up to
+    ``longest`` down, so they are right below twice that power.
+    """
+    length, step = np.zeros(len(a), np.int64), 1 << (longest.bit_length() - 1)
+    while step:
+        at = np.flatnonzero(length + step <= room)
+        x, y = (p[at] - length[at] - step if back else p[at] + length[at] for p in (a, b))
+        at = at[span_hash(running, x, x + step) == span_hash(running, y, y + step)]
+        length[at] += step
+        step >>= 1
+    return length
+
+
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, offsets) of runs of whole texts of about ``limit`` bytes; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):

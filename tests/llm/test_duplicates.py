@@ -1,4 +1,5 @@
 import hashlib
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,6 +32,38 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_dedup.suffix_array(text, byte_hashes(text)).tolist() == sorted(range(size), key=lambda k: raw[k:])
 
 
+def test_common_prefixes_of_neighbours():
+    text = np.random.default_rng(6).integers(0, 2, 300).astype(np.uint8)
+    raw, running = text.tobytes(), byte_hashes(text)
+    order = suffix_dedup.suffix_array(text, running)
+    lengths = suffix_dedup.common_prefixes(running, order, 100)
+    assert lengths[order[0]] == 0
+    assert all(lengths[b] == len(os.path.commonprefix([raw[a:], raw[b:]])) for a, b in zip(order[:-1], order[1:], strict=True))
+
+
+def test_repeats_are_found_through_the_block_index(monkeypatch):
+    rng = np.random.default_rng(1)
+    common = rng.integers(1, 2**63, 60).astype(np.uint64)
+    own = lambda n: rng.integers(1, 2**63, n).astype(np.uint64)
+    texts = [np.concatenate([own(7), common, own(9)]), np.concatenate([own(20), common[3:], own(3)]), np.concatenate([common[:49], own(30)])]
+    shard = anchors.Passages(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), np.array([4, 6, 9]), np.zeros(3, int))
+    start = len(texts[0]) + 20
+    assert block_dedup.search_blocks(shard).tolist() == list(range(start, start + 8))
+    monkeypatch.setattr(block_dedup, "PROBES", 2)
+    assert block_dedup.search_blocks(shard).tolist() == list(range(start, start + 8))
+
+
+def test_different_texts_with_equal_sums_both_stay(spark):
+    # made-up texts that differ in every 64th byte (32nd word), where their polynomial hashes cancel out modulo 2**64
+    rng = np.random.default_rng(2)
+    flip = lambda k, size, one: k % size == 0 and (bin(k // size).count("1") % 2 == one)
+    letters, words = rng.choice(list("cdefgh"), 8192), [f"w{k}" for k in rng.integers(0, 10**6, 8192)]
+    texts = ["".join("ab"[flip(k, 64, one)] if k % 64 == 0 else x for k, x in enumerate(letters)) for one in (0, 1)]
+    assert [r.n_removed for r in suffix_dedup.drop_repeated_bytes(documents(spark, texts)).collect()] == [0, 0]
+    texts = [" ".join("ab"[flip(k, 32, one)] if k % 32 == 0 else x for k, x in enumerate(words)) for one in (0, 1)]
+    assert {r.doc_id: r.text for r in block_dedup.drop_repeated_passages(documents(spark, texts)).collect()} == dict(enumerate(texts))
+
+
 def test_repeated_bytes_against_every_window(spark):
     seen, want = set(), {}
     for k, text in enumerate(texts()):
