@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +69,6 @@ def repeated_word_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
                           lambda s: search_blocks(s, window))
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = stored_lookup(repeated_word_spans(docs), "repeats")
-    return docs.join(spans.withColumnRenamed("_id", "_span_id"), F.col("doc_id") == F.col("_span_id"), "left")
-
-
 @F.arrow_udf(T.StringType())
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out, row = [], 0
@@ -93,8 +88,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with repeated words cut out of ``text``; those without any stay exactly as they are."""
-    text: Column = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_cut("text", "_spans"))
-    return _with_spans(docs).withColumn("text", text).select(docs.columns)
+    spans = stored_lookup(repeated_word_spans(docs), "repeats")
+    text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(_cut(docs["text"], spans["_spans"])).alias("text")
+    return docs.join(spans, docs["doc_id"] == spans["_id"], "left").select(*(text if c == "text" else docs[c] for c in docs.columns))
 
 
 _DIGEST = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
@@ -123,4 +119,5 @@ def _digests(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def passage_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of the kept words, for every document of a folder of tables."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return _with_spans(docs).select("doc_id", _digests("text", "_spans").alias("_d")).select("doc_id", "_d.*")
+    spans = stored_lookup(repeated_word_spans(docs), "repeats")
+    return docs.join(spans, docs["doc_id"] == spans["_id"], "left").select("doc_id", _digests("text", "_spans").alias("_d")).select("doc_id", "_d.*")

@@ -99,6 +99,12 @@ def test_repeated_passages_against_every_window(spark):
     assert block_dedup.drop_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_columns_named_like_the_operator_s_own_stay(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text, "own", 5), (2, text + " end", "own", 5)], "doc_id long, text string, _spans string, _id int")
+    assert sorted(map(tuple, block_dedup.drop_repeated_passages(docs).collect())) == [(1, text, "own", 5), (2, "end", "own", 5)]
+
+
 def test_passages_of_a_common_phrase_are_spread(spark, monkeypatch):
     monkeypatch.setattr(anchors, "SHARD_BYTES", 4096)
     search = suffix_dedup.search_suffixes
