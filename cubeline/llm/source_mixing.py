@@ -122,10 +122,12 @@ def mix_sources(docs: DataFrame, weights: tuple[Weights, Weights, Weights] = ({}
     plan.join(cut, LEVELS, "left").select(*LEVELS, "_whole", "_rest", "_cut").write.parquet(cuts)
     cuts = broadcast_if_small(spark.read.parquet(cuts))
 
-    more = (F.col("_rest") > 0) & (F.col("_cut").isNull() | (place(F.col("doc_id")) < F.col("_cut")))
+    more = (F.col("_rest") > 0) & (F.col("_cut").isNull() | (place(F.col("_id")) < F.col("_cut")))
     epochs = F.col("_whole") + more.cast("int")
-    mixed = docs.withColumns(keyed).join(cuts, LEVELS).where(epochs > 0)
-    return mixed.withColumn(into, F.explode(F.sequence(F.lit(0), epochs - 1))).select(*(c for c in own if c != into), into)
+    # the documents' own columns go by number, so that their names can't clash with those used here
+    numbered = docs.select(F.col("doc_id").alias("_id"), *(c.alias(n) for n, c in keyed.items()), *(docs[c].alias(f"_own{k}") for k, c in enumerate(own)))
+    mixed = numbered.join(cuts, LEVELS).where(epochs > 0)
+    return mixed.select(*(F.col(f"_own{k}").alias(c) for k, c in enumerate(own) if c != into), F.explode(F.sequence(F.lit(0), epochs - 1)).alias(into))
 
 
 #: Sources that belong to a domain of their own; all others are curated collections.

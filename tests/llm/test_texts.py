@@ -134,3 +134,9 @@ def test_mixture_takes_whole_epochs_and_a_prefix(spark):
     assert {(r.source, r.doc_id) for r in again.collect()} == set(sizes)
     assert source_mixing.mix_sources(documents(spark, [])).count() == 0
     assert source_mixing.mix_sources(docs, budget=0.0).where(F.col("doc_id") < 300).count() == 0
+
+
+def test_mixture_keeps_columns_named_like_its_own(spark):
+    docs = documents(spark, ["w " * 10] * 40).withColumns({"_source": F.lit("own"), "_rest": F.lit(-1), "epoch": F.lit("old")})
+    rows = source_mixing.mix_sources(docs, budget=400.0).collect()
+    assert {(r._source, r._rest, r.epoch) for r in rows} == {("own", -1, 0)} and len(rows) > 30
