@@ -15,7 +15,9 @@ more similar pairs practically always.
 Equal sets are compared once. Shards are worked through in turns, the first few keys
 of each document first: later shards whose documents are already connected are left
 out. A shared key may be among the first of one document and the later ones of another,
-so each turn takes the keys of earlier turns along, but for shards that gain no member. Texts that are null or without words have an empty set and link with nothing.
+so each turn takes the keys of earlier turns along, but for shards that gain no member. Tasks take shards up to a number of shingles, and shards beyond it are
+dealt into parts, so that very long documents don't swell a task. Texts that are null or
+without words have an empty set and link with nothing.
 """
 
 from __future__ import annotations
@@ -38,8 +40,10 @@ RANGES = 32
 GROUPS = 256
 COARSE = 64
 FANOUT = 32
-CROWD = 2048
-TASK_ROWS = 4096
+CROWD = 2048  # documents, and
+CROWD_SHINGLES = 1 << 21  # shingles, that a part of a crowded shard holds on average
+TASK_ROWS = 4096  # points that a task compares, and
+TASK_SHINGLES = 1 << 20  # shingles that it verifies, on average
 TURNS = (3, 10, RANGES)  # keys of each kind that every turn uses
 
 
@@ -194,7 +198,7 @@ def _survivors(table: pa.Table) -> pa.Table:
     for shard in _shards(table):
         points = unpack_counts(shard["_counts"].to_pylist())
         kept.append(shard.filter(pa.array(surviving(points, shard["_root"].to_numpy()))))
-    return pa.concat_tables(kept).select(["_key", "_id", "_parts"])
+    return pa.concat_tables(kept).select(["_key", "_id", "_parts", "_size"])
 
 
 def _link_shards(table: pa.Table) -> pa.Table:
@@ -228,26 +232,27 @@ def _one_of_each(shards: DataFrame) -> DataFrame:
 
     Sets are told apart by their size, all 64 bits of the members' hashes and the lowest and highest member or root (``_a``, ``_b``).
     """
-    return shards.groupBy("_n", "_who", "_a", "_b").agg(F.min("_key").alias("_key")).select("_key", "_n")
+    return shards.groupBy("_n", "_who", "_a", "_b").agg(F.min("_key").alias("_key"), F.first("_total").alias("_total")).select("_key", "_n", "_total")
 
 
 def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Links found in the shards of (``_key``, ``_id``, ``_new``), but for shards without new members or that ``roots`` connects already."""
+    """Links found in the shards of (``_key``, ``_id``, ``_size``, ``_new``), but for shards without new members or that ``roots`` connects already."""
     spark = docs.sparkSession
     rooted = keyed.withColumn("_root", F.col("_id")) if roots is None else keyed.join(
-        roots.select(F.col("node").alias("_id"), "root"), "_id", "left").select("_key", "_id", "_new", F.coalesce("root", "_id").alias("_root"))
-    shards = rooted.groupBy("_key").agg(F.count("*").alias("_n"), _members(), F.min("_root").alias("_a"), F.max("_root").alias("_b"),
+        roots.select(F.col("node").alias("_id"), "root"), "_id", "left").select("_key", "_id", "_size", "_new", F.coalesce("root", "_id").alias("_root"))
+    shards = rooted.groupBy("_key").agg(F.count("*").alias("_n"), F.sum("_size").alias("_total"), _members(), F.min("_root").alias("_a"), F.max("_root").alias("_b"),
                                          F.max("_new").alias("_grown"))
     shards = _one_of_each(shards.where("_grown AND _a < _b"))
     members_at, near_at, links_at = (job_folder(spark, "shards") for _ in range(3))
-    parts = F.ceil(F.col("_n") / CROWD).cast("int").alias("_parts")
-    rooted.join(shards, "_key").select("_key", "_id", "_root", parts).write.parquet(members_at)
+    parts = F.greatest(F.ceil(F.col("_n") / CROWD), F.ceil(F.col("_total") / CROWD_SHINGLES)).cast("int").alias("_parts")
+    rooted.join(shards, "_key").select("_key", "_id", "_size", "_root", parts).write.parquet(members_at)
     members = spark.read.parquet(members_at)
     tasks = max(1, members.count() // TASK_ROWS)
-    _by_shard(members, counts, tasks).applyInArrow(_survivors, "_key long, _id long, _parts int").distinct().write.parquet(near_at)
+    _by_shard(members, counts, tasks).applyInArrow(_survivors, "_key long, _id long, _parts int, _size long").distinct().write.parquet(near_at)
     near = spark.read.parquet(near_at)
     near = near.join(_one_of_each(near.groupBy("_key").agg(
-        F.count("*").alias("_n"), _members(), F.min("_id").alias("_a"), F.max("_id").alias("_b"))), "_key")
+        F.count("*").alias("_n"), F.sum("_size").alias("_total"), _members(), F.min("_id").alias("_a"), F.max("_id").alias("_b"))), "_key")
+    tasks = max(1, (near.agg(F.sum("_size")).first()[0] or 0) // TASK_SHINGLES)
     wanted = stored_lookup(near.select("_id").distinct(), "shards")
     sets = docs.join(wanted, "_id", "left_semi").mapInArrow(_pack_sets, "_id long, _set binary")
     _by_shard(near, sets, tasks).applyInArrow(_link_shards, "node long, root long").write.parquet(links_at)
@@ -255,10 +260,10 @@ def _links(docs: DataFrame, keyed: DataFrame, counts: DataFrame, roots: DataFram
 
 
 def _keys_until(described: DataFrame, turn: int) -> DataFrame:
-    """``_key``, ``_id`` and whether the document has the key only from this turn on (``_new``)."""
+    """``_key``, ``_id``, ``_size`` and whether the document has the key only from this turn on (``_new``)."""
     mark = lambda new: lambda key: F.struct(key.alias("_key"), F.lit(new).alias("_new"))
     lists = [F.transform(f"_keys{k}", mark(k == turn)) for k in range(turn + 1)]
-    return described.select("_id", F.inline(F.concat(*lists)))
+    return described.select("_id", "_size", F.inline(F.concat(*lists)))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

@@ -154,6 +154,12 @@ def test_jaccard_components_against_all_pairs(spark):
     assert jaccard_join.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_shards_with_many_shingles_are_dealt_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD_SHINGLES", 500)
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 1000)
+    test_jaccard_components_against_all_pairs(spark)
+
+
 def test_similar_sets_share_a_shard_key():
     rng = np.random.default_rng(8)
     missed = 0
