@@ -19,20 +19,34 @@ from cubeline.llm.quality_rules import apply_quality_rules, train_quality_model
 from cubeline.llm.source_mixing import mix_documents
 from cubeline.sources.storage import job_folder
 
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let a batch of texts sent to Python hold about 2 MB, so that long texts don't fill an executor outside its heap.
+
+    A limit in the settings that the application started with stays.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_LIMIT):
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
+    bound_batches(spark)
     model = train_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return apply_quality_rules(docs, model).where("quality_rules.kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
+    bound_batches(spark)
     return keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages of 50 words or more that an earlier document holds too."""
+    bound_batches(spark)
     cut = drop_repeated_passages(docs)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -44,6 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
+    bound_batches(spark)
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     coded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
