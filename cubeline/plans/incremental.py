@@ -9,9 +9,9 @@ one streaming micro-batch) and the release metadata as known at that time:
 2. Release acceptance is recomputed from merged per-release flags (bool_or,
    so order and repeats do not matter), the responses and the metadata.
 3. The consolidated cells of the touched regions are recomputed from their
-   candidates. When acceptance, priorities, exclusions or member texts change,
-   every region is recomputed, so a newly rejected release loses its rows
-   and the next-best cells return.
+   candidates. When acceptance, priority, exclusions or member texts of a
+   release change, the regions that hold cells of it are recomputed too, so a
+   newly rejected release loses its rows and the next-best cells return.
 
 Both tables are :class:`RegionStore` tables; a run commits under its run id,
 so a stopped run can be repeated and a finished one is skipped.
@@ -20,6 +20,7 @@ so a stopped run can be repeated and a finished one is skipped.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,22 @@ def _regions_of(df: DataFrame) -> list[str]:
     return sorted(r["region_code"] for r in df.select("region_code").distinct().collect() if r["region_code"] is not None)
 
 
+def _digests(df: DataFrame, key: str) -> DataFrame:
+    """(key, digest) with an order-independent digest of all rows of each key."""
+    nulls = [F.col(c).isNull() for c in df.columns]
+    return df.groupBy(key).agg(F.sum(F.xxhash64(*df.columns, *nulls).cast("decimal(38,0)")).cast("string").alias("digest"))
+
+
+def changed_releases(before: list[DataFrame], now: list[DataFrame]) -> DataFrame:
+    """(source_table) of the releases whose rows differ between two states of the same tables."""
+    old, new = (
+        reduce(DataFrame.unionByName, (_digests(t, "source_table").withColumn("part", F.lit(k)) for k, t in enumerate(tables)))
+        for tables in (before, now)
+    )
+    both = new.join(old.withColumnRenamed("digest", "old_digest"), ["source_table", "part"], "full")
+    return both.where(~F.col("digest").eqNullSafe(F.col("old_digest"))).select("source_table").distinct()
+
+
 def table_fingerprint(df: DataFrame) -> str:
     """An order-independent checksum of a table's rows (one small aggregate)."""
     row = df.select(
@@ -122,12 +139,17 @@ class IncrementalConsolidation:
         precedence, members = self.spark.read.parquet(prec_path), self.spark.read.parquet(members_path)
 
         last = self.cells.latest()
-        fingerprint = f"{table_fingerprint(precedence)}/{table_fingerprint(members)}"
-        unchanged = last is not None and last.meta.get("releases") == fingerprint
-        regions = cand.meta["regions"] if unchanged else sorted(cand.entries)
+        seen = last.meta.get("candidates", {}) if last else {}
+        regions = {r for r, folder in cand.entries.items() if seen.get(r) != folder}
+        if seen:
+            before = [self.spark.read.parquet(last.meta[name]) for name in ("precedence", "members")]
+            changed = changed_releases(before, [precedence, members])
+            untouched = self.candidates.read(sorted(set(cand.entries) - regions), commit=cand)
+            regions |= set(_regions_of(untouched.join(changed, "source_table", "left_semi")))
+        regions = sorted(regions)
         winners = C.consolidate(self.candidates.read(regions, commit=cand), precedence, members, self.config)
-        self.cells.commit(run_id, winners, regions,
-                          {**meta, "releases": fingerprint, "regions": regions})
+        self.cells.commit(run_id, winners, regions, {
+            **meta, "regions": regions, "candidates": cand.entries, "precedence": prec_path, "members": members_path})
         return True
 
     def table(self) -> DataFrame:
@@ -145,7 +167,8 @@ class IncrementalPayload:
 
     Every payload row belongs to one region and depends only on that region's
     consolidated cells and on the labels, so a region whose cells did not
-    change keeps its stored rows, and a label change rebuilds all regions.
+    change keeps its stored rows, also when they were written anew, and a
+    label change rebuilds all regions.
     """
 
     def __init__(self, spark: SparkSession, root: str, config: CubeConfig = DEFAULT_CONFIG):
@@ -161,14 +184,19 @@ class IncrementalPayload:
         entries = current.entries if current else {}
         fingerprint = labels_fingerprint(level_labels)
         last = self.store.latest()
-        if last is None or last.meta.get("labels") != fingerprint:
-            regions = sorted(set(entries) | (set(last.entries) if last else set()))
+        seen, digests = (last.meta["cells"], last.meta.get("digests", {})) if last else ({}, {})
+        written = sorted(r for r in set(entries) | set(seen) if entries.get(r) != seen.get(r))
+        # one digest per region, so bounded by the region list
+        now = {r["region_code"]: r["digest"] for r in _digests(cells.read(written, commit=current), "region_code").collect()}
+        if last is None or last.meta["labels"] != fingerprint:
+            regions = sorted(set(entries) | set(seen))
         else:
-            seen = last.meta.get("cells", {})
-            regions = sorted(r for r in set(entries) | set(seen) if entries.get(r) != seen.get(r))
+            regions = [r for r in written if now.get(r) != digests.get(r)]
+        digests = {r: d for r, d in digests.items() if r not in written} | now
         facts = H.prepare_facts(cells.read(regions, commit=current), self.config)
         payload = apply_labels(H.unlabelled_payload(facts, self.config), level_labels)
-        self.store.commit(run_id, payload, regions, {"labels": fingerprint, "cells": entries, "regions": regions})
+        self.store.commit(run_id, payload, regions, {
+            "labels": fingerprint, "cells": entries, "digests": digests, "regions": regions})
         return regions
 
     def table(self) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from cubeline.plans import jobs
 from cubeline.plans.incremental import IncrementalConsolidation, IncrementalPayload
 from cubeline.sources.region_store import RegionStore
-from cubeline.schemas import CONSOLIDATED
+from cubeline.schemas import CONSOLIDATED, CUBE_VARIABLES, LANDED_CELLS
 from tests.helpers import normalise
 
 
@@ -21,7 +25,6 @@ def test_each_cutoff_equals_a_full_consolidation(spark, data_dir, scratch):
     # the state after the second cutoff equals consolidating only what was known then
     from cubeline.operators import consolidate as C
     from cubeline.sources import cells as S
-    from pyspark.sql import functions as F
 
     at = F.lit(cutoffs[1].isoformat()).cast("timestamp_ntz")
     landed = inputs.landed_cells.where(F.col("landed_at") <= at)
@@ -77,3 +80,33 @@ def test_refresh_keeps_untouched_regions(spark, scratch):
     assert got[("0002", 4)] == 9.0 and got[("0001", 4)] == 5.0
     relabelled = spark.createDataFrame([(4, "2511", "Analysts (ICT)")], "level int, code string, label string")
     assert payload.refresh("p3", cells, relabelled) == ["0001", "0002"]
+
+
+def test_a_release_rewrites_only_its_own_regions(spark, scratch):
+    # made-up landings: r1 covers two regions, r2 revises one of them and is rejected later
+    variables = [(r, *v) for r in ("r1", "r2") for v in (
+        (0, "Yrke2012", "occupation", ["2511"], ["Analysts"]), (1, "A", "age", ["25-29"], ["25-29 years"]), (2, "T", "year", ["2020"], ["2020"]))]
+    variables = spark.createDataFrame(variables, CUBE_VARIABLES)
+    at = dt.datetime(2024, 1, 1)
+    cells = {"r1": [(1, "0001", "5"), (2, "0002", "7")], "r2": [(3, "0002", "9")]}
+
+    def run(number, names, new, status=200):
+        landed = [(i, 0, r, region, ["2511", "25-29", "2020"], [value], at) for r in new for i, region, value in cells[r]]
+        answers = [(i, r, status if r == "r2" else 200, None) for r in names for i, _, _ in cells[r]]
+        assert inc.apply(
+            f"run-{number}", spark.createDataFrame(landed, LANDED_CELLS),
+            spark.createDataFrame([(r, int(r[1])) for r in names], "source_table string, priority bigint"),
+            spark.createDataFrame(answers, "response_id bigint, source_table string, http_status int, error string"),
+            variables.where(F.col("source_table").isin(names)))
+
+    inc, payload = IncrementalConsolidation(spark, scratch), IncrementalPayload(spark, scratch)
+    labels = spark.createDataFrame([(4, "2511", "System analysts")], "level int, code string, label string")
+    figures = lambda: {r.region_code: r.value for r in inc.table().collect()}
+    run(1, ["r1"], ["r1"])
+    assert figures() == {"0001": 5.0, "0002": 7.0} and payload.refresh("p1", inc.cells, labels) == ["0001", "0002"]
+    run(2, ["r1", "r2"], ["r2"])
+    assert figures() == {"0001": 5.0, "0002": 9.0} and inc.cells.latest().meta["regions"] == ["0002"]
+    run(3, ["r1", "r2"], [], status=500)
+    assert figures() == {"0001": 5.0, "0002": 7.0} and inc.cells.latest().meta["regions"] == ["0002"]
+    # written anew, but with the cells that the payload was built from
+    assert payload.refresh("p2", inc.cells, labels) == []
