@@ -3,15 +3,15 @@
 A run receives the cells landed since the previous run (a cutoff window, or
 one streaming micro-batch) and the release metadata as known at that time:
 
-1. Per (region, code, age, year, release) only the latest position can ever
-   win, so the stored *candidates* keep that one row. The run's cells are
-   reduced to it and merged into the candidates of the regions they touch.
+1. The run's cells are added to the log of landed cells, without sorting or
+   merging them: what was logged before is never written again.
 2. Release acceptance is recomputed from merged per-release flags (bool_or,
    so order and repeats do not matter), the responses and the metadata.
-3. The consolidated cells of the touched regions are recomputed from their
-   candidates. When acceptance, priority, exclusions or member texts of a
-   release change, the regions that hold cells of it are recomputed too, so a
-   newly rejected release loses its rows and the next-best cells return.
+3. The run's cells compete with the stored winners of the regions they touch.
+   Logged cells are only read again for releases whose acceptance, priority,
+   exclusions or member texts changed: all their cells compete anew, and where
+   such a release held a cell, so do that cell's figures of all other releases,
+   so a newly rejected release loses its rows and the next-best cells return.
 
 Both tables are :class:`RegionStore` tables; a run commits under its run id,
 so a stopped run can be repeated and a finished one is skipped.
@@ -22,11 +22,12 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
+from cubeline.functions.scalars import parse_measure
 from cubeline.operators import consolidate as C
 from cubeline.operators import hierarchy as H
 from cubeline.operators.labels import apply_labels
@@ -34,29 +35,22 @@ from cubeline.schemas import CONSOLIDATED, PAYLOAD
 from cubeline.sources import cells as S
 from cubeline.sources.region_store import RegionStore
 
-CANDIDATE_KEY = ["region_code", "code_4", "age", "year", "source_table"]
-CANDIDATES = T.StructType([
+LOGGED = T.StructType([
     T.StructField("region_code", T.StringType()), T.StructField("code_4", T.StringType()),
     T.StructField("age", T.StringType()), T.StructField("year", T.StringType()),
     T.StructField("source_table", T.StringType()), T.StructField("response_id", T.LongType()),
-    T.StructField("cell_pos", T.IntegerType()), T.StructField("value", T.StringType()),
+    T.StructField("cell_pos", T.IntegerType()), T.StructField("value", T.DoubleType()),
+    T.StructField("short_key", T.BooleanType()), T.StructField("empty_values", T.BooleanType()),
 ])
+# consolidated cells with the position that they landed at, which decides between cells of one release
+WINNERS = T.StructType([*CONSOLIDATED.fields, LOGGED["response_id"], LOGGED["cell_pos"]])
 
 
-def latest_per_release(cells: DataFrame) -> DataFrame:
-    """The latest position of each (region, code, age, year) within each release.
-
-    Planned as a group limit before and after the shuffle, like the
-    precedence pick, so repeated keys never pile up in one task.
-    """
-    order = Window.partitionBy(*CANDIDATE_KEY).orderBy(F.desc("response_id"), F.desc("cell_pos"))
-    ranked = cells.select(*CANDIDATES.names).withColumn("_rank", F.row_number().over(order))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
-
-
-def _regions_of(df: DataFrame) -> list[str]:
-    """Distinct regions of ``df``; bounded by the fixed region list."""
-    return sorted(r["region_code"] for r in df.select("region_code").distinct().collect() if r["region_code"] is not None)
+def logged_cells(landed_cells: DataFrame) -> DataFrame:
+    """Landed cells as the log keeps them: key, position, number and what is wrong with them."""
+    flags = [column.alias(name) for name, column in S.bad_cell_flags().items()]
+    cells = S.cube_scan(landed_cells.select("*", *flags), dedupe=False, carry=("short_key", "empty_values"))
+    return cells.withColumn("value", parse_measure("value")).select(*LOGGED.names)
 
 
 def _digests(df: DataFrame, key: str) -> DataFrame:
@@ -90,27 +84,31 @@ class IncrementalConsolidation:
         self.spark = spark
         self.root = root.rstrip("/")
         self.config = config
-        self.candidates = RegionStore(spark, f"{self.root}/candidates", CANDIDATES)
-        self.cells = RegionStore(spark, f"{self.root}/cells", CONSOLIDATED)
-
-    def _side_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
-
-    def _merge_candidates(self, run_id: str, new_landed: DataFrame, meta: dict) -> None:
-        batch = latest_per_release(S.cube_scan(new_landed, dedupe=False))
-        batch_path = self._side_folder("batches")
-        batch.write.parquet(batch_path)
-        batch = self.spark.read.schema(CANDIDATES).parquet(batch_path)
-        regions = _regions_of(batch)
-        merged = latest_per_release(self.candidates.read(regions).unionByName(batch))
-
-        flags = S.landed_release_flags(new_landed)
-        previous = self.candidates.latest()
-        if previous is not None:
-            flags = S.merge_release_flags(flags, self.spark.read.parquet(previous.meta["release_flags"]))
-        flags_path = self._side_folder("release_flags")
-        flags.write.parquet(flags_path)
-        self.candidates.commit(run_id, merged, regions, {**meta, "regions": regions, "release_flags": flags_path})
+        self.cells = RegionStore(spark, f"{self.root}/cells", WINNERS)
+
+    def _stored(self, name: str, rows: DataFrame) -> str:
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return folder
+
+    def _competing(self, batch: DataFrame, log: DataFrame, changed: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The cells among which this run's winners are, and the regions that they replace."""
+        names = [n for n in LOGGED.names if n not in ("short_key", "empty_values")]
+        incoming = batch.join(changed, "source_table", "left_anti").unionByName(log.join(changed, "source_table", "left_semi")).select(*names)
+        winners = self.cells.read().select(*names)
+        withdrawn = winners.join(changed, "source_table", "left_semi")
+        # at most two rows for each region of the fixed region list
+        touched = incoming.select("region_code", F.lit(False).alias("lost")).unionByName(
+            withdrawn.select("region_code", F.lit(True).alias("lost"))).where(F.col("region_code").isNotNull()).distinct().collect()
+        regions, lost = sorted({r["region_code"] for r in touched}), sorted({r["region_code"] for r in touched if r["lost"]})
+        within = lambda some: F.col("region_code").isin(some)
+        competing = incoming.unionByName(winners.where(within(regions)).join(changed, "source_table", "left_anti"))
+        if lost:
+            open_keys = withdrawn.select(*[F.col(k).alias(f"_{k}") for k in C.CELL_KEY])
+            others = log.where(within(lost)).join(changed, "source_table", "left_anti").select(*names)
+            same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in C.CELL_KEY))
+            competing = competing.unionByName(others.join(open_keys, same, "left_semi"))
+        return competing, regions
 
     def apply(
         self,
@@ -122,39 +120,36 @@ class IncrementalConsolidation:
         meta: dict | None = None,
     ) -> bool:
         """Merge one run's landed cells; returns False when the run was already committed."""
-        meta = meta or {}
         if self.cells.has_run(run_id):
             return False
-        if not self.candidates.has_run(run_id):
-            self._merge_candidates(run_id, new_landed, meta)
-        cand = next(c for c in reversed(self.candidates.commits()) if c.run_id == run_id)
-
-        flags = self.spark.read.parquet(cand.meta["release_flags"])
-        rejected = S.reject_bad_sources(releases, responses, None, cube_variables, self.config, landed_flags=flags)
-        precedence = C.release_precedence(releases, rejected, S.excluded_age_codes(cube_variables, self.config))
-        members = S.member_labels(cube_variables, self.config)
-        prec_path, members_path = self._side_folder("precedence"), self._side_folder("members")
-        precedence.write.parquet(prec_path)
-        members.write.parquet(members_path)
-        precedence, members = self.spark.read.parquet(prec_path), self.spark.read.parquet(members_path)
-
         last = self.cells.latest()
-        seen = last.meta.get("candidates", {}) if last else {}
-        regions = {r for r, folder in cand.entries.items() if seen.get(r) != folder}
-        if seen:
-            before = [self.spark.read.parquet(last.meta[name]) for name in ("precedence", "members")]
-            changed = changed_releases(before, [precedence, members])
-            untouched = self.candidates.read(sorted(set(cand.entries) - regions), commit=cand)
-            regions |= set(_regions_of(untouched.join(changed, "source_table", "left_semi")))
-        regions = sorted(regions)
-        winners = C.consolidate(self.candidates.read(regions, commit=cand), precedence, members, self.config)
+        state = last.meta if last else {}
+        read = self.spark.read.parquet
+        folders = [*state.get("landed", []), self._stored("landed", logged_cells(new_landed))]
+        batch, log = (self.spark.read.schema(LOGGED).parquet(*some) for some in (folders[-1:], folders))
+
+        seen = [batch.withColumn("has_cells", F.lit(True)), *([read(state["release_flags"])] if last else [])]
+        flags = self._stored("release_flags", S.merge_release_flags(*seen))
+        rejected = S.reject_bad_sources(releases, responses, None, cube_variables, self.config, landed_flags=read(flags))
+        ranks = self._stored("precedence", C.release_precedence(
+            releases, rejected, S.excluded_age_codes(cube_variables, self.config)))
+        texts = self._stored("members", S.member_labels(cube_variables, self.config))
+        precedence, members = read(ranks), read(texts)
+
+        if last:
+            changed = self._stored("changed", changed_releases([read(state["precedence"]), read(state["members"])], [precedence, members]))
+            competing, regions = self._competing(batch, log, read(changed))
+        else:
+            competing = batch
+            regions = sorted(r[0] for r in batch.select("region_code").distinct().collect() if r[0] is not None)
+        winners = C.winning_cells(competing, precedence, members, self.config)
         self.cells.commit(run_id, winners, regions, {
-            **meta, "regions": regions, "candidates": cand.entries, "precedence": prec_path, "members": members_path})
+            **(meta or {}), "regions": regions, "landed": folders, "release_flags": flags, "precedence": ranks, "members": texts})
         return True
 
     def table(self) -> DataFrame:
         """The stored consolidated cells after the last committed run."""
-        return self.cells.read()
+        return self.cells.read().select(*CONSOLIDATED.names)
 
 
 def labels_fingerprint(level_labels: DataFrame) -> str:
@@ -187,7 +182,7 @@ class IncrementalPayload:
         seen, digests = (last.meta["cells"], last.meta.get("digests", {})) if last else ({}, {})
         written = sorted(r for r in set(entries) | set(seen) if entries.get(r) != seen.get(r))
         # one digest per region, so bounded by the region list
-        now = {r["region_code"]: r["digest"] for r in _digests(cells.read(written, commit=current), "region_code").collect()}
+        now = {r["region_code"]: r["digest"] for r in _digests(cells.read(written, commit=current).select(*CONSOLIDATED.names), "region_code").collect()}
         if last is None or last.meta["labels"] != fingerprint:
             regions = sorted(set(entries) | set(seen))
         else:

@@ -1,8 +1,8 @@
 """A stored table replaced one region at a time.
 
 Upserts without a table format: every commit writes the new rows of the
-regions it changes into a fresh folder (partitioned by ``region_code``) and
-then a manifest naming, for every region, the folder that holds its current
+regions it changes into a fresh folder (files sorted by ``region_code``, so
+that readers skip the parts of other regions) and then a manifest naming, for every region, the folder that holds its current
 rows. A commit is visible only once its manifest is complete, so a stopped
 run leaves the previous state intact, and commits are keyed by a run id, so
 running a run twice changes nothing.
@@ -79,7 +79,7 @@ class RegionStore:
         return any(c.run_id == run_id for c in self.commits())
 
     def read(self, regions: list[str] | None = None, commit: Commit | None = None) -> DataFrame:
-        """Current rows, optionally of some regions only (pruned to their partitions)."""
+        """Current rows, optionally of some regions only (other regions are skipped)."""
         commit = commit if commit is not None else self.latest()
         empty = self.spark.createDataFrame([], self.schema)
         if commit is None:
@@ -104,10 +104,9 @@ class RegionStore:
         entries = dict(previous.entries) if previous else {}
         if regions:
             data = f"{self.root}/data/{seq:012d}-{uuid.uuid4().hex}"
-            # Rebalancing by region writes few files per region; adaptive execution
-            # splits a region too large for one task instead of skewing the write.
-            rows.select(*self.schema.names).hint("rebalance", "region_code").write.partitionBy(
-                "region_code").parquet(data)
+            # Sorted files instead of a folder for each region: a commit writes as many files
+            # as its rows need, and rows stay in the task that made them.
+            rows.select(*self.schema.names).sortWithinPartitions("region_code").write.parquet(data)
             entries.update({r: data for r in regions})
         folder = f"{self.root}/manifest/{seq:012d}-{uuid.uuid4().hex}"
         self.spark.createDataFrame(sorted(entries.items()), _ENTRIES).coalesce(1).write.parquet(f"{folder}/entries")
