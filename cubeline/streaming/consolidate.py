@@ -1,10 +1,9 @@
 """Consolidation of landed cells as they stream in.
 
 Each micro-batch is one run of :class:`IncrementalConsolidation`, keyed by the
-streaming query's own id and its batch id: the batch's cells merge into the per-release candidates of the
-regions they touch, release acceptance is recomputed from the whole
-responses and metadata, and the consolidated table is rewritten region by
-region. There is no lateness cutoff; a late or repeated cell simply merges,
+streaming query's own id and its batch id: the batch's cells are logged, release
+acceptance is recomputed from the whole responses and metadata, and the
+consolidated table is replaced in the regions that the batch touches. There is no lateness cutoff; a late or repeated cell simply merges,
 and a bad cell arriving after its release's other cells rejects the release
 and brings back the next-best cells everywhere. A replayed batch is skipped once
 committed, so restarts neither lose nor double-apply a batch. A new checkpoint
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
 from cubeline.plans.incremental import IncrementalConsolidation
 from cubeline.schemas import LANDED_CELLS
-from cubeline.streaming.sinks import run_to_end
+from cubeline.streaming.sinks import arrivals, run_to_end
 
 
 def run_consolidation(
@@ -31,7 +30,7 @@ def run_consolidation(
     cube_variables: DataFrame,
     store_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     config: CubeConfig = DEFAULT_CONFIG,
 ) -> IncrementalConsolidation:
     """Consolidate every landed-cell file now in ``source`` into the store and stop."""
@@ -40,13 +39,9 @@ def run_consolidation(
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Spark writes the query's lasting id into its checkpoint before the first batch
         query_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
-        batch = batch.persist()
-        try:
-            inc.apply(f"query={query_id} batch={batch_id}", batch, releases, responses, cube_variables, {"batch_id": batch_id})
-        finally:
-            batch.unpersist()
+        inc.apply(f"query={query_id} batch={batch_id}", batch, releases, responses, cube_variables, {"batch_id": batch_id})
 
-    stream = spark.readStream.schema(LANDED_CELLS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = arrivals(spark, source, LANDED_CELLS, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()

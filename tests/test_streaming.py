@@ -57,6 +57,19 @@ def test_new_checkpoint_adds_to_an_old_store(spark, scratch):
     assert sorted(r["code_4"] for r in inc.table().collect()) == ["2511", "2512"]
 
 
+def test_waiting_small_files_are_merged_in_one_run(spark, scratch):
+    # made-up cells of one release in three files
+    releases = spark.createDataFrame([("rel", 1, T0)], "source_table string, priority bigint, published_at timestamp_ntz")
+    responses = spark.createDataFrame([(1, "rel", "R", 1, T0, 200, None)],
+                                      "response_id bigint, source_table string, region_code string, page int, "
+                                      "requested_at timestamp_ntz, http_status int, error string")
+    for k, code in enumerate(["2511", "2512", "2513"]):
+        _arrive(spark, [(1, k, "rel", "R", [code, "25-29", "2020"], ["10"], T0)], f"{scratch}/arrivals/a{k}")
+    inc = run_consolidation(spark, scratch + "/arrivals/*", releases, responses, _metadata(spark, ["rel"]), scratch + "/store", scratch + "/checkpoint")
+    assert len(inc.cells.commits()) == 1
+    assert sorted(r["code_4"] for r in inc.table().collect()) == ["2511", "2512", "2513"]
+
+
 def test_repeats_count_once_across_restarts(spark, scratch):
     regions = spark.createDataFrame([("R", "Region", "01", 10)], REGIONS)
     src, out, ck = scratch + "/arrivals", scratch + "/out", scratch + "/checkpoint"
