@@ -1,6 +1,6 @@
 """Queries over the payload move their rows no more often than they need to."""
 
-from cubeline.operators.explore import answer_log
+from cubeline.operators.explore import answer_log, series_arrays, series_points
 from cubeline.schemas import SELECTIONS
 
 
@@ -15,6 +15,13 @@ def _slice(spark):
     return spark.createDataFrame(rows, "selection_id bigint, label string, age string, year int, employment double")
 
 
+def test_series_are_built_in_one_shuffle(spark, capsys):
+    series = series_arrays(series_points(_slice(spark)))
+    assert _plan(series, capsys).count("Exchange ") == 1
+    assert {(r.age, r.label): (r.years, r.employment) for r in series.collect()} == {
+        ("25-29", "A"): ([2020, 2021], [1.0, 2.0]), ("30-34", "A"): ([2021], [4.0]), ("25-29", "B"): ([2021], [None])}
+
+
 def test_answers_are_counted_without_multiplying_rows(spark, capsys):
     asked = spark.createDataFrame([(1, "s", None, "R", "4", 2020, 2021, ["B", "C", "A"]), (2, "s", None, "R", "4", 2020, 2021, None)], SELECTIONS)
     log = answer_log(asked, _slice(spark))
