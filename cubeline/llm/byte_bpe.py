@@ -12,6 +12,7 @@ back exactly. Special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
@@ -22,6 +23,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,16 +167,21 @@ def read_vocabulary(path: str) -> list[bytes]:
     return [ranks[k] for k in range(len(ranks))]
 
 
-_codecs: dict[int, ByteCodec] = {}
+_codecs: dict[str, ByteCodec] = {}
 
 
-def _codec(shared) -> ByteCodec:
-    """This worker's codec for a broadcast vocabulary."""
-    tokens = shared.value
-    if id(tokens) not in _codecs:
+def _share(vocabulary: list[bytes]) -> tuple[Broadcast, str]:
+    """The vocabulary for all workers, and a name that equal vocabularies have in common."""
+    return SparkSession.active().sparkContext.broadcast(vocabulary), hashlib.sha256(repr(vocabulary).encode()).hexdigest()
+
+
+def _codec(shared: Broadcast, name: str) -> ByteCodec:
+    """This worker's only codec; encoding and decoding with equal vocabularies use the same one."""
+    if name not in _codecs:
         _codecs.clear()
-        _codecs[id(tokens)] = ByteCodec(tokens)
-    return _codecs[id(tokens)]
+        gc.collect()  # a codec refers to itself, so it would stay in memory beside the next one
+        _codecs[name] = ByteCodec(shared.value)
+    return _codecs[name]
 
 
 def _texts(column: pa.Array):
@@ -183,11 +190,11 @@ def _texts(column: pa.Array):
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], into: str = "token_ids") -> DataFrame:
     """Add the array column ``into`` with the ids of column ``text``; a column of that name is replaced."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    shared, name = _share(vocabulary)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared)
+        codec = _codec(shared, name)
         found = [codec.encode(text) for text in _texts(texts)]
         ends = np.cumsum([0, *(len(x) // 4 for x in found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -197,11 +204,11 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], into: str = "token_id
 
 def decode_ids(rows: DataFrame, vocabulary: list[bytes], ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the binary column ``into`` with the bytes of the ids; null ids count as none."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    shared, name = _share(vocabulary)
 
     @F.arrow_udf(T.BinaryType())
     def decoded(lists: pa.Array) -> pa.Array:
-        codec = _codec(shared)
+        codec = _codec(shared, name)
         return pa.array([codec.decode(np.array(x.as_py() or [], int)) for x in lists], pa.binary())
 
     return rows.withColumn(into, decoded(ids))
@@ -213,13 +220,13 @@ def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None
     The vocabulary defaults to ``byte_bpe_multi_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    shared = spark.sparkContext.broadcast(read_vocabulary(path))
+    shared, name = _share(read_vocabulary(path))
     kind = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
                          T.StructField("decoded_sha256", T.StringType())])
 
     @F.arrow_udf(kind)
     def digests(texts: pa.Array) -> pa.Array:
-        codec, rows = _codec(shared), []
+        codec, rows = _codec(shared, name), []
         for text in _texts(texts):
             ids = codec.encode(text)
             back = codec.decode(np.frombuffer(ids, "<u4"))

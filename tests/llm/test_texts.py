@@ -67,6 +67,12 @@ def test_token_ids_equal_those_of_the_public_encoder(spark):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_encoding_and_decoding_share_a_codec(spark):
+    vocabulary = [bytes((k,)) for k in range(256)]
+    (one, name), (other, same) = (byte_bpe._share(list(vocabulary)) for _ in range(2))
+    assert byte_bpe._codec(one, name) is byte_bpe._codec(other, same)
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(k).encode() for k in range(3000)]
     index = byte_bpe.PerfectHash(keys)
