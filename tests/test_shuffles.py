@@ -1,7 +1,10 @@
-"""Queries over the payload move their rows no more often than they need to."""
+"""Queries move their rows no more often than they need to, and spread large tables over more tasks."""
 
+from cubeline.operators.consolidate import attach_member_label
 from cubeline.operators.explore import answer_log, series_arrays, series_points
-from cubeline.schemas import SELECTIONS
+from cubeline.operators.reports import cell_quality_flags, duplicate_cells_report, landing_quality_report, revision_history
+from cubeline.schemas import LANDED_CELLS, REGIONS, SELECTIONS
+from cubeline.sources.cells import cube_scan
 
 
 def _plan(df, capsys) -> str:
@@ -27,3 +30,16 @@ def test_answers_are_counted_without_multiplying_rows(spark, capsys):
     log = answer_log(asked, _slice(spark))
     assert "Expand" not in _plan(log, capsys)
     assert sorted(map(tuple, log.collect())) == [(1, 4, 2, 2, 7.0, ["C"]), (2, 0, 0, 0, 0.0, [])]
+
+
+def _landed(spark):
+    # made-up cells: the first one was delivered twice, and its key has a correction behind it
+    rows = [(1, 0, "T", "R", ["1111", "25-29", "2020"], ["5"], None)] * 2 + [
+        (1, 1, "T", "R", ["1111", "25-29", "2020"], ["6"], None), (2, 0, "U", "R", [None, "25-29", "2020"], [".."], None)]
+    return spark.createDataFrame(rows, LANDED_CELLS)
+
+
+def test_large_sources_are_read_by_more_tasks(spark, capsys):
+    cells = cube_scan(_landed(spark), source_bytes=1 << 30)
+    assert "hashpartitioning(response_id" in (plan := _plan(cells, capsys)) and ", 128)" in plan
+    assert sorted((r.response_id, r.cell_pos) for r in cells.collect()) == [(1, 0), (1, 1), (2, 0)]
