@@ -43,3 +43,10 @@ def test_large_sources_are_read_by_more_tasks(spark, capsys):
     cells = cube_scan(_landed(spark), source_bytes=1 << 30)
     assert "hashpartitioning(response_id" in (plan := _plan(cells, capsys)) and ", 128)" in plan
     assert sorted((r.response_id, r.cell_pos) for r in cells.collect()) == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_cells_meet_their_texts_where_copies_are_dropped(spark, capsys):
+    members = spark.createDataFrame([("T", "1111", "Clerks")], "source_table string, code string, text string")
+    cells = attach_member_label(cube_scan(_landed(spark), by=("source_table", "code_4")), members.hint("merge"))
+    assert _plan(cells, capsys).count("Exchange ") == 2  # one for the cells, one for the texts
+    assert sorted((r.response_id, r.cell_pos, r.occupation) for r in cells.collect()) == [(1, 0, "Clerks"), (1, 1, "Clerks"), (2, 0, None)]
