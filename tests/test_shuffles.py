@@ -50,3 +50,9 @@ def test_cells_meet_their_texts_where_copies_are_dropped(spark, capsys):
     cells = attach_member_label(cube_scan(_landed(spark), by=("source_table", "code_4")), members.hint("merge"))
     assert _plan(cells, capsys).count("Exchange ") == 2  # one for the cells, one for the texts
     assert sorted((r.response_id, r.cell_pos, r.occupation) for r in cells.collect()) == [(1, 0, "Clerks"), (1, 1, "Clerks"), (2, 0, None)]
+
+
+def test_repeated_keys_are_found_in_one_shuffle(spark, capsys):
+    report = duplicate_cells_report(cube_scan(_landed(spark), by=("source_table", "region_code")))
+    assert _plan(report, capsys).count("Exchange ") == 1
+    assert [(r.n_positions, r["values"], r.winner_value) for r in report.collect()] == [(2, ["5", "6"], "6")]
