@@ -7,12 +7,15 @@ move to the per-release or per-level totals.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeline.config import DEFAULT_CONFIG, CubeConfig
 from cubeline.functions.scalars import parse_measure, parse_year
 from cubeline.operators.joins import broadcast_if_small
+from cubeline.sources.storage import deal_out
 
 CELL_KEY = ["region_code", "code_4", "age", "year"]
 
@@ -50,19 +53,23 @@ def cell_quality_flags(landed_cells: DataFrame, regions: DataFrame, config: Cube
     )
 
 
-def landing_quality_report(flags: DataFrame) -> DataFrame:
+def landing_quality_report(flags: DataFrame, source_bytes: int = 0) -> DataFrame:
     """Per release: landed rows (copies included), distinct cells and each kind of bad cell.
 
     ``flags`` are the rows of :func:`cell_quality_flags` over all landed rows,
     copies included. Copies are folded per cell first, then summed per release.
+    A cell's flags travel as the bits of one number. ``source_bytes`` is the
+    stored size of the landed cells.
     """
-    per_cell = flags.groupBy("source_table", "response_id", "cell_pos").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.max(n).alias(n) for n in QUALITY_COUNTS]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(n, k) for k, n in enumerate(QUALITY_COUNTS)))
+    marked = deal_out(flags.select("source_table", "response_id", "cell_pos", bits.alias("bits")), source_bytes, "response_id")
+    per_cell = marked.groupBy("source_table", "response_id", "cell_pos").agg(
+        F.count(F.lit(1)).alias("copies"), F.bit_or("bits").alias("bits")
     )
     return per_cell.groupBy("source_table").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_cells"),
-        *[F.sum(n).cast("bigint").alias(n) for n in QUALITY_COUNTS],
+        *[F.sum(F.getbit("bits", F.lit(k))).cast("bigint").alias(n) for k, n in enumerate(QUALITY_COUNTS)],
     )
 
 

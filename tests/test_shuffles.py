@@ -56,3 +56,11 @@ def test_repeated_keys_are_found_in_one_shuffle(spark, capsys):
     report = duplicate_cells_report(cube_scan(_landed(spark), by=("source_table", "region_code")))
     assert _plan(report, capsys).count("Exchange ") == 1
     assert [(r.n_positions, r["values"], r.winner_value) for r in report.collect()] == [(2, ["5", "6"], "6")]
+
+
+def test_flags_of_a_cell_travel_as_one_number(spark, capsys):
+    regions = spark.createDataFrame([("R", "", "", 1)], REGIONS)
+    report = landing_quality_report(cell_quality_flags(_landed(spark), regions), 1 << 30)
+    assert "max(n_" not in (plan := _plan(report, capsys)) and ", 128)" in plan
+    rows = {r.source_table: (r.n_rows, r.n_cells, r.n_suppressed, r.n_null_code, r.n_unknown_region) for r in report.collect()}
+    assert rows == {"T": (3, 2, 0, 0, 0), "U": (1, 1, 1, 1, 0)}
