@@ -90,14 +90,17 @@ def duplicate_cells_report(cells: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(cells: DataFrame) -> DataFrame:
+def revision_history(cells: DataFrame, source_bytes: int = 0) -> DataFrame:
     """Every release's figure per key, and whether it is the one consolidation keeps.
 
     ``cells`` are accepted, non-excluded raw cells with priority. Within a
     release the latest position counts; across releases the highest priority
-    wins. The window runs over one key's releases, never over cells.
+    wins. The window runs over one key's releases, never over cells. Cells are
+    dealt out by key once for both steps; ``source_bytes`` is the stored size of
+    the landed cells.
     """
-    per_release = cells.groupBy(*CELL_KEY, "source_table").agg(
+    needed = cells.select(*CELL_KEY, "source_table", "response_id", "cell_pos", "value", "priority")
+    per_release = deal_out(needed, source_bytes, *CELL_KEY).groupBy(*CELL_KEY, "source_table").agg(
         F.max(F.struct("response_id", "cell_pos", "value", "priority")).alias("w")
     )
     top = F.max("priority").over(Window.partitionBy(*CELL_KEY))

@@ -64,3 +64,10 @@ def test_flags_of_a_cell_travel_as_one_number(spark, capsys):
     assert "max(n_" not in (plan := _plan(report, capsys)) and ", 128)" in plan
     rows = {r.source_table: (r.n_rows, r.n_cells, r.n_suppressed, r.n_null_code, r.n_unknown_region) for r in report.collect()}
     assert rows == {"T": (3, 2, 0, 0, 0), "U": (1, 1, 1, 1, 0)}
+
+
+def test_revisions_are_ranked_where_releases_are_reduced(spark, capsys):
+    cells = cube_scan(_landed(spark), dedupe=False).selectExpr("*", "1L AS priority")
+    history = revision_history(cells)
+    assert _plan(history, capsys).count("Exchange ") == 1
+    assert sorted((r.source_table, r.value, r.is_winner) for r in history.collect()) == [("T", "6", True), ("U", "..", True)]
