@@ -1,10 +1,12 @@
 """Queries move their rows no more often than they need to, and spread large tables over more tasks."""
 
 from cubeline.operators.consolidate import attach_member_label
-from cubeline.operators.explore import answer_log, series_arrays, series_points
+from cubeline.operators.explore import answer_log, selection_series, series_arrays, series_points
+from cubeline.operators.hierarchy import prepare_facts, unlabelled_payload
 from cubeline.operators.reports import cell_quality_flags, duplicate_cells_report, landing_quality_report, revision_history
-from cubeline.schemas import LANDED_CELLS, REGIONS, SELECTIONS
+from cubeline.schemas import CONSOLIDATED, LANDED_CELLS, REGIONS, SELECTIONS
 from cubeline.sources.cells import cube_scan
+from cubeline.sources.responses import latest_fetched
 
 
 def _plan(df, capsys) -> str:
@@ -71,3 +73,12 @@ def test_revisions_are_ranked_where_releases_are_reduced(spark, capsys):
     history = revision_history(cells)
     assert _plan(history, capsys).count("Exchange ") == 1
     assert sorted((r.source_table, r.value, r.is_winner) for r in history.collect()) == [("T", "6", True), ("U", "..", True)]
+
+
+def test_levels_are_summed_where_facts_are_dealt_out(spark, capsys):
+    # made-up cells: two occupations of one group
+    cells = [("R", code, code, "25-29", year, value, "T") for code, year, value in (("1111", "2020", 5.0), ("1112", "2020.0", 7.0))]
+    payload = unlabelled_payload(prepare_facts(spark.createDataFrame(cells, CONSOLIDATED)), source_bytes=1 << 30)
+    assert _plan(payload, capsys).count(", 128), REPARTITION") == 2  # the facts, and their codes to count
+    assert {(r.code, r.n_children, r.employment_total) for r in payload.collect()} == {
+        ("1", 1, 12.0), ("11", 1, 12.0), ("111", 2, 12.0), ("1111", 1, 5.0), ("1112", 1, 7.0)}
