@@ -34,6 +34,7 @@ from cubeline.operators.labels import apply_labels
 from cubeline.schemas import CONSOLIDATED, PAYLOAD
 from cubeline.sources import cells as S
 from cubeline.sources.region_store import RegionStore
+from cubeline.sources.storage import folder_bytes
 
 LOGGED = T.StructType([
     T.StructField("region_code", T.StringType()), T.StructField("code_4", T.StringType()),
@@ -189,7 +190,8 @@ class IncrementalPayload:
             regions = [r for r in written if now.get(r) != digests.get(r)]
         digests = {r: d for r, d in digests.items() if r not in written} | now
         facts = H.prepare_facts(cells.read(regions, commit=current), self.config)
-        payload = apply_labels(H.unlabelled_payload(facts, self.config), level_labels)
+        size = sum(folder_bytes(self.spark, folder) for folder in {entries[r] for r in regions if r in entries})
+        payload = apply_labels(H.unlabelled_payload(facts, self.config, size), level_labels)
         self.store.commit(run_id, payload, regions, {
             "labels": fingerprint, "cells": entries, "digests": digests, "regions": regions})
         return regions

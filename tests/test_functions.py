@@ -26,6 +26,12 @@ def test_parse_year(spark):
     assert got == [2019, 2019, None, None, None, None, None]
 
 
+def test_plain_years_need_no_pattern_match(spark):
+    assert "rlike" not in str(parse_year("x")).lower().split("then")[0]
+    got = [r[0] for r in one_column(spark, ["+2019", "02019", " 2019\u00a0", "2e3", "-5", "2019\x00"]).select(parse_year("x")).collect()]
+    assert got == [2019, 2019, 2019, 2000, -5, None]
+
+
 def test_pad_code(spark):
     got = [r[0] for r in one_column(spark, ["110", "0110", "12345", " 110", "2", "", None]).select(
         pad_code("x", 4), pad_code(pad_code("x", 4), 4)).collect()]
