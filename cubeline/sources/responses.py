@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeline.schemas import LANDED_CELLS, RESPONSES
+from cubeline.sources.storage import deal_out, folder_bytes
 
 RESPONSE_DOCUMENT = T.StructType([
     T.StructField("data", T.ArrayType(T.StructType([
@@ -95,16 +96,20 @@ def unusable_releases(documents: DataFrame) -> DataFrame:
     return counted.where(" + ".join(reasons) + " > 0")
 
 
-def latest_fetched(documents: DataFrame, unusable: DataFrame) -> DataFrame:
+def latest_fetched(documents: DataFrame, unusable: DataFrame, source_bytes: int = 0) -> DataFrame:
     """Each usable release's figure per cell from the document fetched last, whatever order the files are read in.
 
     At equal times the higher ``response_id`` wins, and within a document the later element.
+    Few cells repeat, so they are dealt out by cell as read and sorted once, by more tasks the
+    larger the documents are (``source_bytes``, as stored).
     """
     elements = documents.join(unusable.select("source_table"), "source_table", "left_anti").select(
         "source_table", "region_code", "requested_at", "response_id", F.posexplode("data").alias("_pos", "_element"))
     part = lambda k, name: F.get("_element.key", F.lit(k)).alias(name)
-    cells = elements.select("*", part(0, "code_4"), part(1, "age"), part(2, "year"), F.get("_element.values", F.lit(0)).alias("value"))
-    return cells.groupBy("source_table", "region_code", "code_4", "age", "year").agg(
+    cells = elements.select("source_table", "region_code", part(0, "code_4"), part(1, "age"), part(2, "year"),
+                            F.get("_element.values", F.lit(0)).alias("value"), "requested_at", "response_id", "_pos")
+    key = ["source_table", "region_code", "code_4", "age", "year"]
+    return deal_out(cells, source_bytes, *key).groupBy(*key).agg(
         F.max_by("value", F.struct("requested_at", "response_id", "_pos")).alias("value"),
         F.max("requested_at").alias("fetched_at"), F.count("*").alias("n_elements"))
 
@@ -113,4 +118,4 @@ def ingest_documents(spark: SparkSession, folder: str, report: str) -> DataFrame
     """Latest fetched figures of the documents in ``folder``; the releases left out are written to ``report``."""
     documents = read_fetched_documents(spark, folder)
     unusable_releases(documents).write.parquet(report)
-    return latest_fetched(documents, spark.read.parquet(report))
+    return latest_fetched(documents, spark.read.parquet(report), folder_bytes(spark, folder))

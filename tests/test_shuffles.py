@@ -82,3 +82,14 @@ def test_levels_are_summed_where_facts_are_dealt_out(spark, capsys):
     assert _plan(payload, capsys).count(", 128), REPARTITION") == 2  # the facts, and their codes to count
     assert {(r.code, r.n_children, r.employment_total) for r in payload.collect()} == {
         ("1", 1, 12.0), ("11", 1, 12.0), ("111", 2, 12.0), ("1111", 1, 5.0), ("1112", 1, 7.0)}
+
+
+def test_fetched_cells_are_moved_once_by_more_tasks(spark, capsys):
+    # made-up documents: the second one, fetched later, corrects the first
+    element = "array<struct<key: array<string>, values: array<string>>>"
+    documents = spark.sql(f"""SELECT 'T' source_table, 'R' region_code, make_timestamp_ntz(2024, 1, int(id), 0, 0, 0) requested_at, id response_id,
+        CAST(array(named_struct('key', array('1111', '25-29', '2020'), 'values', array(string(id)))) AS {element}) data
+        FROM VALUES (1L), (2L) AS t(id)""")
+    latest = latest_fetched(documents, spark.createDataFrame([], "source_table string"), 1 << 30)
+    assert ", 128), REPARTITION" in (plan := _plan(latest, capsys)) and "ENSURE_REQUIREMENTS" not in plan.split("REPARTITION")[0]
+    assert [(r.value, r.n_elements, r.fetched_at.day) for r in latest.collect()] == [("2", 2, 2)]
