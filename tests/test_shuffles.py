@@ -84,6 +84,13 @@ def test_levels_are_summed_where_facts_are_dealt_out(spark, capsys):
         ("1", 1, 12.0), ("11", 1, 12.0), ("111", 2, 12.0), ("1111", 1, 5.0), ("1112", 1, 7.0)}
 
 
+def test_many_selections_are_answered_by_more_tasks(spark, capsys):
+    series = selection_series(_slice(spark), selection_bytes=1 << 25)
+    assert "hashpartitioning(selection_id" in (plan := _plan(series, capsys)) and ", 160)" in plan
+    assert sorted((r.panel, r.label, r.color_slot, r.years) for r in series.collect()) == [
+        (1, "A", 0, [2020, 2021]), (1, "B", 1, [2021]), (2, "A", 0, [2021])]
+
+
 def test_fetched_cells_are_moved_once_by_more_tasks(spark, capsys):
     # made-up documents: the second one, fetched later, corrects the first
     element = "array<struct<key: array<string>, values: array<string>>>"
